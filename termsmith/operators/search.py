@@ -16,7 +16,7 @@ and query expansion or more-like-this searches use other weights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsmith.functions.scoring import ordered_sum
@@ -26,6 +26,8 @@ from termsmith.functions.text import clean_text, query_key, tokens
 # documents from a literal list of the smallest document ids; larger limits
 # ("everything") pair the query with the document table instead.
 PAD_LITERAL_LIMIT = 10_000
+# Hit-id sets known to hold at most this many rows are broadcast.
+BROADCAST_HITS_LIMIT = 1_000_000
 
 
 def query_term_counts(queries: DataFrame, id_col: str = "query_id",
@@ -58,39 +60,44 @@ def relevance_scores(weighted_terms: DataFrame, postings: DataFrame,
 
 def effective_limits(limits: DataFrame, n_docs: int) -> DataFrame:
     """(query_id, k_eff): k, or every document when k <= 0 or k exceeds them."""
-    k = F.col("k")
-    return limits.select(
-        "query_id",
-        F.when((k <= 0) | (k > F.lit(n_docs)), F.lit(n_docs)).otherwise(k).cast("long").alias("k_eff"))
+    return limits.select("query_id", _k_eff(F.col("k"), n_docs).alias("k_eff"))
+
+
+def _k_eff(k: Column, n_docs: int) -> Column:
+    return F.when((k <= 0) | (k > F.lit(n_docs)), F.lit(n_docs)).otherwise(k).cast("long")
 
 
 def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
-          n_docs: int | None = None) -> DataFrame:
+          n_docs: int | None = None, k_max: int | None = None) -> DataFrame:
     """(query_id, rank, doc_id, score): the first k of each query's ranking.
 
     ``limits`` is (query_id, k); ``docs`` is (doc_id) of all ranked
     documents.  A tie at the cut does not extend the list.  When fewer than k
     documents match, the ranking continues with the smallest unmatched ids
-    at score 0: the k smallest document ids are added at score 0 and any that
-    already matched drop out, which equals the head of the full ranking
-    because every real score is positive.
-
-    The per-query ``row_number`` is capped by the largest k, a literal, so
-    Spark trims each query to that many rows before the shuffle (window group
-    limit), and a query that matches most of the collection costs a partial
-    top-k per map task rather than one huge sort.
+    at score 0: the k smallest document ids are added at score 0, which
+    equals the head of the full ranking because every real score is positive.
+
+    A matched document among those padding ids appears twice; it can push
+    each row down by at most one place per better document, so the first
+    2k rows of the padded list hold the first k documents.  The per-query
+    ``row_number`` is therefore capped by a literal 2 * max(k): Spark trims
+    each query to that many rows on the map side, before the shuffle
+    (window group limit), so a query matching most of the collection costs
+    a partial top-k per task rather than one huge sort.  The duplicates are
+    dropped within those few rows, in the same partitions.
     """
     if n_docs is None:
         n_docs = docs.count()
     lim = effective_limits(limits, n_docs)
-    k_max = lim.agg(F.max("k_eff")).first()[0] or 0
+    if k_max is None:
+        k_max = lim.agg(F.max("k_eff")).first()[0] or 0
     if k_max == 0:
         return scores.sparkSession.createDataFrame(
             [], "query_id long, rank int, doc_id long, score double")
 
-    small = lim.filter(F.col("k_eff") <= PAD_LITERAL_LIMIT)
     pad_n = min(k_max, PAD_LITERAL_LIMIT)
-    pad_ids = [r[0] for r in docs.orderBy("doc_id").limit(pad_n).collect()]
+    pad_ids = [r[0] for r in docs.select("doc_id").orderBy("doc_id").limit(pad_n).collect()]
+    small = lim.filter(F.col("k_eff") <= PAD_LITERAL_LIMIT)
     padding = small.select(
         "query_id", "k_eff",
         F.explode(F.slice(F.array(*[F.lit(i).cast("long") for i in pad_ids]), 1, F.col("k_eff").cast("int")))
@@ -101,14 +108,15 @@ def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
         whole = lim.filter(F.col("k_eff") > PAD_LITERAL_LIMIT).crossJoin(docs.select("doc_id"))
         padding = padding.unionByName(whole.select("query_id", "k_eff", "doc_id"))
 
-    scored = scores.join(lim, "query_id")
-    padding = (padding.join(scores.select("query_id", "doc_id"), ["query_id", "doc_id"], "left_anti")
-               .withColumn("score", F.lit(0.0)))
-    candidates = scored.select("query_id", "k_eff", "doc_id", "score").unionByName(
-        padding.select("query_id", "k_eff", "doc_id", "score"))
+    scored = scores.join(lim, "query_id").select("query_id", "k_eff", "doc_id", "score")
+    candidates = scored.unionByName(padding.select("query_id", "k_eff", "doc_id", F.lit(0.0).alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    ranked = candidates.withColumn("rank", F.row_number().over(order))
-    return (ranked.filter((F.col("rank") <= F.lit(k_max)) & (F.col("rank") <= F.col("k_eff")))
+    head = (candidates.withColumn("_r", F.row_number().over(order))
+            .filter((F.col("_r") <= F.lit(2 * k_max)) & (F.col("_r") <= 2 * F.col("k_eff"))))
+    best_of_doc = Window.partitionBy("query_id", "doc_id").orderBy(F.desc("score"))
+    unique = head.withColumn("_d", F.row_number().over(best_of_doc)).filter(F.col("_d") == 1)
+    ranked = unique.withColumn("rank", F.row_number().over(order))
+    return (ranked.filter(F.col("rank") <= F.col("k_eff"))
             .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
 
 
@@ -136,21 +144,39 @@ def score_groups(ranked: DataFrame) -> DataFrame:
         F.count("*").over(per_group).alias("group_size"))
 
 
-def attach_labels(hits: DataFrame, metadata: DataFrame) -> DataFrame:
+def attach_labels(hits: DataFrame, metadata: DataFrame, max_hits: int | None = None) -> DataFrame:
     """Hits with title, url and label; hits without metadata keep NULLs.
 
     The metadata table is as large as the collection while the hits are a
     few per query, so it is first cut down to the hit documents with a
-    semi-join (broadcast when the hit ids are small, as adaptive execution
-    decides at run time); the outer join then touches only those rows.
+    semi-join; the outer join then touches only those rows.  When the caller
+    knows the hits are at most ``max_hits`` rows (queries times k) and that
+    bound is small, the hit ids are broadcast so the metadata is filtered
+    as it is scanned, without a shuffle; otherwise adaptive execution
+    chooses at run time.
     """
     hit_ids = hits.select("doc_id").distinct()
+    if max_hits is not None and max_hits <= BROADCAST_HITS_LIMIT:
+        hit_ids = F.broadcast(hit_ids)
     needed = metadata.join(hit_ids, "doc_id", "left_semi")
     return hits.join(needed.select("doc_id", "title", "url", "label"), "doc_id", "left")
 
 
+def key_term_counts(keys: DataFrame, key_col: str = "query_id") -> DataFrame:
+    """(query_id, term, qtf) of cleaned query keys, computed row by row.
+
+    Each key's distinct terms are exploded and counted within the key, so
+    no shuffle is needed.
+    """
+    toks = tokens(F.col(key_col))
+    return (keys.select(F.col(key_col).alias("query_id"), toks.alias("_t"))
+            .select("query_id", "_t", F.explode(F.array_distinct("_t")).alias("term"))
+            .select("query_id", "term",
+                    F.size(F.filter("_t", lambda t: t == F.col("term"))).cast("long").alias("qtf")))
+
+
 def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
-           metadata: DataFrame) -> DataFrame:
+           metadata: DataFrame, n_docs: int | None = None) -> DataFrame:
     """Answer a table of (query_id, query_text, k) queries.
 
     Result: (query_id, rank, doc_id, score, title, url, label), ranks 1..k
@@ -159,17 +185,17 @@ def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
     common in search logs - is scored once; the ranking is then shared by
     all searches with that key.
     """
-    keyed = queries.select("query_id", "k", query_key("query_text").alias("key"))
-    n_docs = docs.count()
-    per_search = effective_limits(keyed.select("query_id", "k"), n_docs).join(
-        keyed.select("query_id", "key"), "query_id")
+    if n_docs is None:
+        n_docs = docs.count()
+    per_search = queries.select("query_id", query_key("query_text").alias("key"),
+                                _k_eff(F.col("k"), n_docs).alias("k_eff"))
     # One ranking per distinct key; the key string itself identifies it.
     keys = per_search.groupBy("key").agg(F.max("k_eff").alias("k")).withColumnRenamed("key", "query_id")
-    key_terms = query_term_counts(keys, "query_id", "query_id")
-    scores = relevance_scores(key_terms, postings)
-    ranked = top_k(scores, keys, docs, n_docs).withColumnRenamed("query_id", "key")
+    stats = keys.agg(F.max("k").alias("k_max"), F.sum("k").alias("rows")).first()
+    scores = relevance_scores(key_term_counts(keys), postings)
+    ranked = top_k(scores, keys, docs, n_docs, stats.k_max or 0).withColumnRenamed("query_id", "key")
     hits = (per_search.join(ranked, "key")
             .filter(F.col("rank") <= F.col("k_eff"))
             .select("query_id", "rank", "doc_id", "score"))
-    return attach_labels(hits, metadata).select(
+    return attach_labels(hits, metadata, max_hits=stats.rows).select(
         "query_id", "rank", "doc_id", "score", "title", "url", "label")

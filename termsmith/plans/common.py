@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termsmith.operators import documents, terms
+from termsmith.session import checkpoint_root
 from termsmith.sources.tables import read_table
 
 
@@ -32,3 +33,22 @@ def article_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.document_metadata(
         articles(spark, tables_dir).select("doc_id", "title", "url"))
+
+
+class LiveIndex:
+    """The articles index computed for one job, with term counts materialized.
+
+    Search jobs run a few small actions (document count, padding ids) before
+    the main query; the term counts they all derive from are written once to
+    the checkpoint folder, so the collection is tokenized only once per job
+    and a lost executor does not send the job back to the raw text.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        checkpoint_root(spark)
+        self.counts = article_counts(spark, tables_dir).checkpoint()
+        self.doc_freq = terms.document_frequency(self.counts)
+        self.vocabulary = terms.vocabulary(self.doc_freq)
+        self.postings = terms.term_weights(self.counts, self.vocabulary)
+        self.docs = terms.indexed_documents(self.counts)
+        self.metadata = article_metadata(spark, tables_dir)

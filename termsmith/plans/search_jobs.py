@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termsmith.operators import search, terms
 from termsmith.operators.index import Index
 from termsmith.plans.common import (
+    LiveIndex,
     article_counts,
     article_metadata,
     article_postings,
@@ -55,9 +56,9 @@ def relevance_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _batch_scores(spark: SparkSession, tables_dir: str):
     batch = _batch(spark, tables_dir)
-    postings = article_postings(spark, tables_dir)
-    scores = search.relevance_scores(search.query_term_counts(batch), postings)
-    return batch, scores, _docs(article_counts(spark, tables_dir))
+    live = LiveIndex(spark, tables_dir)
+    scores = search.relevance_scores(search.query_term_counts(batch), live.postings)
+    return batch, scores, live.docs
 
 
 def rank_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +86,8 @@ def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _live_index(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    counts = article_counts(spark, tables_dir)
-    vocab = terms.vocabulary(terms.document_frequency(counts))
-    return terms.term_weights(counts, vocab), _docs(counts), article_metadata(spark, tables_dir)
+    live = LiveIndex(spark, tables_dir)
+    return live.postings, live.docs, live.metadata
 
 
 def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +120,8 @@ def search_index(spark: SparkSession, index: Index, queries: DataFrame,
     """
     q_terms = search.query_term_counts(queries).select("term").distinct()
     postings = index.postings
-    if q_terms.count() <= literal_terms_limit:
-        wanted = [r.term for r in q_terms.collect()]
+    wanted = [r.term for r in q_terms.limit(literal_terms_limit + 1).collect()]
+    if len(wanted) <= literal_terms_limit:
         postings = postings.filter(F.col("term").isin(wanted)) if wanted else postings.limit(0)
     return search.search(queries, postings, index.documents(), index.metadata)
 
