@@ -1,7 +1,8 @@
 """Approximate counts in fixed memory: sketches over very large inputs.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): a few
-  kilobytes per group, merged across partitions.
+* Distinct counts use HyperLogLog++ (``approx_count_distinct``) where a
+  few percent of error is fine, and a bucketed bottom-k sketch where small
+  groups must come out exact (:func:`bottom_k_distinct`).
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``):
   with accuracy A the rank error is at most N / A.
 * Per-term document frequencies use a count-min sketch built as a Spark
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +63,31 @@ def approx_quantiles(values: DataFrame, col: str, qs: tuple[float, ...] = (0.5,
     return agg.select(F.posexplode("v").alias("i", "value"), "n").select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("value").cast("long").alias("value"), F.col("n").cast("long").alias("n"))
+
+
+def bottom_k_distinct(rows: DataFrame, group_col: str, value_col: str, buckets: int = 64,
+                      per_bucket: int = 256) -> DataFrame:
+    """(group, estimate): distinct values per group from a bucketed bottom-k sketch.
+
+    Values are hashed to 64 bits; the top bits pick one of ``buckets``
+    buckets and each bucket keeps only its ``per_bucket`` smallest hashes.
+    A bucket holding fewer than that is counted exactly; a full one is
+    estimated as ``(per_bucket - 1) / u`` with ``u`` the largest kept hash
+    scaled to (0, 1].  Small groups are therefore counted exactly and large
+    ones within about ``1 / sqrt(buckets * per_bucket)`` relative error.
+    The per-bucket cap is a literal, so Spark keeps at most that many rows
+    per bucket on the map side (window group limit).
+    """
+    bits = 64 - int(math.log2(buckets))
+    h = F.xxhash64(F.col(value_col))
+    hashed = rows.select(
+        F.col(group_col).alias("g"),
+        F.shiftrightunsigned(h, bits).alias("b"),
+        (h.bitwiseAND(F.lit((1 << bits) - 1))).alias("u")).dropDuplicates(["g", "b", "u"])
+    order = Window.partitionBy("g", "b").orderBy("u")
+    kept = hashed.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= per_bucket)
+    per = kept.groupBy("g", "b").agg(F.count("*").alias("n"), F.max("u").alias("u"))
+    est = F.when(F.col("n") < per_bucket, F.col("n").cast("double")).otherwise(
+        F.lit(float(per_bucket - 1)) * F.lit(float(1 << bits)) / (F.col("u").cast("double") + 1.0))
+    return per.groupBy("g").agg(F.round(F.sum(est)).cast("long").alias("estimate")) \
+        .withColumnRenamed("g", group_col)
