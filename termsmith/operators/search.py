@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 
 from termsmith.functions.scoring import ordered_sum
 from termsmith.functions.text import clean_text, query_key, tokens
+from termsmith.session import checkpoint_root
 
 # Queries asking for at most this many results are padded with zero-score
 # documents from a literal list of the smallest document ids; larger limits
 # ("everything") pair the query with the document table instead.
 PAD_LITERAL_LIMIT = 10_000
+# Query-term tables known to hold at most this many rows are broadcast.
+BROADCAST_TERMS_LIMIT = 1_000_000
 # Hit-id sets known to hold at most this many rows are broadcast.
 BROADCAST_HITS_LIMIT = 1_000_000
+# Queries asking for at most this many results are trimmed per map task
+# (2 * BOUNDED_K must stay within Spark's window group limit threshold, 1000).
+BOUNDED_K = 500
+# Widths of the fixed-column scoring tiers (queries with up to 4, then up to
+# 16 distinct terms); longer queries gather their products in a list.
+SLOT_TIERS = (4, 16)
+POSITIONAL_TERMS = SLOT_TIERS[-1]
 
 
 def query_term_counts(queries: DataFrame, id_col: str = "query_id",
@@ -45,17 +55,58 @@ def match_terms(query_terms: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def relevance_scores(weighted_terms: DataFrame, postings: DataFrame,
-                     weight_col: str = "qtf") -> DataFrame:
+                     weight_col: str = "qtf", n_terms: int | None = None) -> DataFrame:
     """(query_id, doc_id, score) for every document sharing a term with a query.
 
     ``weighted_terms`` is (query_id, term, <weight_col>).  Products are summed
-    in term order (see :func:`termsmith.functions.scoring.ordered_sum`), so
-    equal documents get bit-identical scores.
+    in term order, so equal documents get bit-identical scores (see
+    :mod:`termsmith.functions.scoring`).
+
+    Queries are scored in tiers by their number of distinct terms, each tier
+    joining only its own query terms with the postings:
+
+    * one term: the score is the single product, no aggregation at all;
+    * up to ``POSITIONAL_TERMS``: each term's rank within its query picks a
+      column, one ``max`` per column gathers the products of a (query,
+      document) pair, and a left fold adds them in rank order - plain hash
+      aggregates with partial aggregation;
+    * longer queries (documents used as queries, say) gather their products
+      in a sorted list.
+
+    When the caller knows the query terms number at most ``n_terms`` and
+    that is within ``BROADCAST_TERMS_LIMIT``, the terms are broadcast and the
+    postings are streamed in their own partitioning: with postings
+    partitioned by document, the sums then need no shuffle at all.
     """
-    matched = weighted_terms.select("query_id", "term", F.col(weight_col).alias("_qw")).join(
-        postings.select("term", "doc_id", "weight"), "term")
-    return (matched.groupBy("query_id", "doc_id")
-            .agg(ordered_sum("term", F.col("_qw") * F.col("weight")).alias("score")))
+    w = weighted_terms.select("query_id", "term", F.col(weight_col).alias("_qw"))
+    in_query = Window.partitionBy("query_id")
+    ranked = w.withColumn("_pos", F.row_number().over(in_query.orderBy("term"))) \
+              .withColumn("_n", F.count("*").over(in_query))
+    weights = postings.select("term", "doc_id", "weight")
+
+    def matched(lo: int, hi: int | None) -> DataFrame:
+        tier = ranked.filter(F.col("_n") > lo)
+        if hi is not None:
+            tier = tier.filter(F.col("_n") <= hi)
+        if n_terms is not None and n_terms <= BROADCAST_TERMS_LIMIT:
+            tier = F.broadcast(tier)
+        return tier.join(weights, "term").withColumn("_v", F.col("_qw") * F.col("weight"))
+
+    parts = [matched(0, 1).select("query_id", "doc_id", (F.lit(0.0) + F.col("_v")).alias("score"))]
+    lo = 1
+    for width in SLOT_TIERS:
+        slots = [F.max(F.when(F.col("_pos") == p, F.col("_v"))).alias(f"_v{p}") for p in range(1, width + 1)]
+        fold = F.aggregate(F.array(*[F.col(f"_v{p}") for p in range(1, width + 1)]),
+                           F.lit(0.0).cast("double"), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+        parts.append(matched(lo, width).groupBy("query_id", "doc_id").agg(*slots)
+                     .select("query_id", "doc_id", fold.alias("score")))
+        lo = width
+    parts.append(matched(lo, None).groupBy("query_id", "doc_id")
+                 .agg(ordered_sum("term", "_v").alias("score")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def effective_limits(limits: DataFrame, n_docs: int) -> DataFrame:
@@ -67,6 +118,24 @@ def _k_eff(k: Column, n_docs: int) -> Column:
     return F.when((k <= 0) | (k > F.lit(n_docs)), F.lit(n_docs)).otherwise(k).cast("long")
 
 
+def _ranked_head(candidates: DataFrame, cap: int | None) -> DataFrame:
+    """Rank padded candidates per query; keep each document once, then ranks 1..k_eff.
+
+    With ``cap`` (a literal 2 * max k) the first ``row_number`` is capped so
+    Spark trims every query on the map side before the shuffle.
+    """
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
+    numbered = candidates.withColumn("_r", F.row_number().over(order))
+    if cap is not None:
+        numbered = numbered.filter(F.col("_r") <= F.lit(cap))
+    head = numbered.filter(F.col("_r") <= 2 * F.col("k_eff"))
+    best_of_doc = Window.partitionBy("query_id", "doc_id").orderBy(F.desc("score"))
+    unique = head.withColumn("_d", F.row_number().over(best_of_doc)).filter(F.col("_d") == 1)
+    ranked = unique.withColumn("rank", F.row_number().over(order))
+    return (ranked.filter(F.col("rank") <= F.col("k_eff"))
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+
+
 def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
           n_docs: int | None = None, k_max: int | None = None) -> DataFrame:
     """(query_id, rank, doc_id, score): the first k of each query's ranking.
@@ -79,12 +148,17 @@ def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
 
     A matched document among those padding ids appears twice; it can push
     each row down by at most one place per better document, so the first
-    2k rows of the padded list hold the first k documents.  The per-query
-    ``row_number`` is therefore capped by a literal 2 * max(k): Spark trims
-    each query to that many rows on the map side, before the shuffle
-    (window group limit), so a query matching most of the collection costs
-    a partial top-k per task rather than one huge sort.  The duplicates are
-    dropped within those few rows, in the same partitions.
+    2k rows of the padded list hold the first k documents, and duplicates
+    are dropped within those few rows, in the same partitions.
+
+    When every query asks for at most ``BOUNDED_K`` results, the per-query
+    ``row_number`` is capped by a literal 2 * max(k): Spark then trims each
+    query to that many rows on the map side, before the shuffle (window
+    group limit), so a query matching most of the collection costs a
+    partial top-k per task rather than one huge sort.  Batches mixing in
+    larger limits should be split by the caller (as :func:`search` does);
+    queries asking for more are ranked in full, their answer being that
+    large anyway.
     """
     if n_docs is None:
         n_docs = docs.count()
@@ -96,12 +170,14 @@ def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
             [], "query_id long, rank int, doc_id long, score double")
 
     pad_n = min(k_max, PAD_LITERAL_LIMIT)
-    pad_ids = [r[0] for r in docs.select("doc_id").orderBy("doc_id").limit(pad_n).collect()]
+    # The pad_n smallest document ids, numbered: a table of at most
+    # PAD_LITERAL_LIMIT rows, broadcast to pair each query with its first k_eff.
+    first_ids = (docs.select("doc_id").orderBy("doc_id").limit(pad_n)
+                 .withColumn("_pos", F.row_number().over(Window.orderBy("doc_id"))))
     small = lim.filter(F.col("k_eff") <= PAD_LITERAL_LIMIT)
-    padding = small.select(
-        "query_id", "k_eff",
-        F.explode(F.slice(F.array(*[F.lit(i).cast("long") for i in pad_ids]), 1, F.col("k_eff").cast("int")))
-        .alias("doc_id"))
+    padding = (small.select("query_id", "k_eff",
+                            F.explode(F.sequence(F.lit(1), F.col("k_eff").cast("int"))).alias("_pos"))
+               .join(F.broadcast(first_ids), "_pos").select("query_id", "k_eff", "doc_id"))
     if k_max > PAD_LITERAL_LIMIT:
         # Queries that want (nearly) every document: the answer itself pairs
         # the query with each document, so the padding is that pairing.
@@ -110,14 +186,7 @@ def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
 
     scored = scores.join(lim, "query_id").select("query_id", "k_eff", "doc_id", "score")
     candidates = scored.unionByName(padding.select("query_id", "k_eff", "doc_id", F.lit(0.0).alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    head = (candidates.withColumn("_r", F.row_number().over(order))
-            .filter((F.col("_r") <= F.lit(2 * k_max)) & (F.col("_r") <= 2 * F.col("k_eff"))))
-    best_of_doc = Window.partitionBy("query_id", "doc_id").orderBy(F.desc("score"))
-    unique = head.withColumn("_d", F.row_number().over(best_of_doc)).filter(F.col("_d") == 1)
-    ranked = unique.withColumn("rank", F.row_number().over(order))
-    return (ranked.filter(F.col("rank") <= F.col("k_eff"))
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+    return _ranked_head(candidates, 2 * k_max if k_max <= BOUNDED_K else None)
 
 
 def rank_all(scores: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
@@ -165,37 +234,67 @@ def attach_labels(hits: DataFrame, metadata: DataFrame, max_hits: int | None = N
 def key_term_counts(keys: DataFrame, key_col: str = "query_id") -> DataFrame:
     """(query_id, term, qtf) of cleaned query keys, computed row by row.
 
+    ``keys`` holds ``query_id`` and the cleaned key text in ``key_col``.
     Each key's distinct terms are exploded and counted within the key, so
     no shuffle is needed.
     """
     toks = tokens(F.col(key_col))
-    return (keys.select(F.col(key_col).alias("query_id"), toks.alias("_t"))
+    return (keys.select("query_id", toks.alias("_t"))
             .select("query_id", "_t", F.explode(F.array_distinct("_t")).alias("term"))
             .select("query_id", "term",
                     F.size(F.filter("_t", lambda t: t == F.col("term"))).cast("long").alias("qtf")))
 
 
+def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int) -> DataFrame:
+    """(key, rank, doc_id, score): the first k documents of each distinct query key.
+
+    ``keys`` is (key, k) with one row per cleaned key text and k already
+    bounded by the document count.  Keys are numbered once (the table is
+    checkpointed, so the ids are stable) and ranked by number, which hashes
+    and compares far faster than query strings.  Keys asking for at most
+    ``BOUNDED_K`` results and keys asking for more are ranked separately,
+    so the first group keeps its map-side top-k.
+    """
+    checkpoint_root(keys.sparkSession)
+    keys = keys.withColumn("query_id", F.monotonically_increasing_id()).checkpoint()
+    bounded = F.col("k") <= BOUNDED_K
+    n_key_terms = F.size(F.array_distinct(tokens("key")))
+    stats = keys.agg(F.max(F.when(bounded, F.col("k"))).alias("small"),
+                     F.max(F.when(~bounded, F.col("k"))).alias("large"),
+                     F.sum(n_key_terms).alias("terms")).first()
+    parts = []
+    for subset, k_max in ((keys.filter(bounded), stats.small), (keys.filter(~bounded), stats.large)):
+        if k_max:
+            scores = relevance_scores(key_term_counts(subset, "key"), postings, n_terms=stats.terms)
+            parts.append(top_k(scores, subset.select("query_id", "k"), docs, n_docs, k_max))
+    if not parts:
+        return keys.sparkSession.createDataFrame([], "key string, rank int, doc_id long, score double")
+    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return ranked.join(keys.select("query_id", "key"), "query_id").select("key", "rank", "doc_id", "score")
+
+
 def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
            metadata: DataFrame, n_docs: int | None = None) -> DataFrame:
     """Answer a table of (query_id, query_text, k) queries.
 
     Result: (query_id, rank, doc_id, score, title, url, label), ranks 1..k
     (every document when k <= 0).  Searches are ranked once per distinct
-    query key (same terms, same counts), so a query repeated by many users -
-    common in search logs - is scored once; the ranking is then shared by
-    all searches with that key.
+    query key (same terms, same counts; :func:`rank_keys`), so a query
+    repeated by many users - common in search logs - is scored once; the
+    ranking is then shared by all searches with that key.  The per-search
+    keys are checkpointed: the query table is read once for the key table
+    and the fan-out.
     """
     if n_docs is None:
         n_docs = docs.count()
+    checkpoint_root(queries.sparkSession)
     per_search = queries.select("query_id", query_key("query_text").alias("key"),
-                                _k_eff(F.col("k"), n_docs).alias("k_eff"))
-    # One ranking per distinct key; the key string itself identifies it.
-    keys = per_search.groupBy("key").agg(F.max("k_eff").alias("k")).withColumnRenamed("key", "query_id")
-    stats = keys.agg(F.max("k").alias("k_max"), F.sum("k").alias("rows")).first()
-    scores = relevance_scores(key_term_counts(keys), postings)
-    ranked = top_k(scores, keys, docs, n_docs, stats.k_max or 0).withColumnRenamed("query_id", "key")
+                                _k_eff(F.col("k"), n_docs).alias("k_eff")).checkpoint()
+    keys = per_search.groupBy("key").agg(F.max("k_eff").alias("k"))
+    ranked = rank_keys(keys, postings, docs, n_docs)
+    max_hits = per_search.agg(F.sum("k_eff")).first()[0] or 0
     hits = (per_search.join(ranked, "key")
             .filter(F.col("rank") <= F.col("k_eff"))
             .select("query_id", "rank", "doc_id", "score"))
-    return attach_labels(hits, metadata, max_hits=stats.rows).select(
+    return attach_labels(hits, metadata, max_hits=max_hits).select(
         "query_id", "rank", "doc_id", "score", "title", "url", "label")

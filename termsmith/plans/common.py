@@ -39,9 +39,10 @@ class LiveIndex:
     """The articles index computed for one job, with term counts materialized.
 
     Search jobs run a few small actions (document count, padding ids) before
-    the main query; the term counts they all derive from are written once to
-    the checkpoint folder, so the collection is tokenized only once per job
-    and a lost executor does not send the job back to the raw text.
+    the main query; the term counts and postings they derive from are
+    written once to the checkpoint folder, so the collection is tokenized
+    only once per job and a lost executor does not send the job back to the
+    raw text.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -49,6 +50,15 @@ class LiveIndex:
         self.counts = article_counts(spark, tables_dir).checkpoint()
         self.doc_freq = terms.document_frequency(self.counts)
         self.vocabulary = terms.vocabulary(self.doc_freq)
-        self.postings = terms.term_weights(self.counts, self.vocabulary)
+        # Postings are kept hash-partitioned by document: scoring joins them
+        # with broadcast query terms, and the per-(query, document) sums then
+        # need no shuffle.  A document's postings are bounded by its distinct
+        # terms, so this partitioning has no hot keys.  The partition count is
+        # fixed (the session's shuffle partitions) rather than left to
+        # adaptive coalescing, which would size it by the postings alone and
+        # leave the much larger scoring work to a handful of tasks.
+        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.postings = (terms.term_weights(self.counts, self.vocabulary)
+                         .repartition(n_parts, "doc_id").checkpoint())
         self.docs = terms.indexed_documents(self.counts)
         self.metadata = article_metadata(spark, tables_dir)
