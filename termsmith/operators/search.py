@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from termsmith.functions.scoring import ordered_sum
 from termsmith.functions.text import clean_text, query_key, tokens
+from termsmith.operators import terms
 from termsmith.session import checkpoint_root
 
 # Queries asking for at most this many results are padded with zero-score
-# documents from a literal list of the smallest document ids; larger limits
-# ("everything") pair the query with the document table instead.
+# documents from a broadcast table of the smallest document ids; larger
+# limits ("everything") join the full numbered document table.
 PAD_LITERAL_LIMIT = 10_000
 # Query-term tables known to hold at most this many rows are broadcast.
 BROADCAST_TERMS_LIMIT = 1_000_000
@@ -169,20 +170,19 @@ def top_k(scores: DataFrame, limits: DataFrame, docs: DataFrame,
         return scores.sparkSession.createDataFrame(
             [], "query_id long, rank int, doc_id long, score double")
 
-    pad_n = min(k_max, PAD_LITERAL_LIMIT)
-    # The pad_n smallest document ids, numbered: a table of at most
-    # PAD_LITERAL_LIMIT rows, broadcast to pair each query with its first k_eff.
-    first_ids = (docs.select("doc_id").orderBy("doc_id").limit(pad_n)
-                 .withColumn("_pos", F.row_number().over(Window.orderBy("doc_id"))))
-    small = lim.filter(F.col("k_eff") <= PAD_LITERAL_LIMIT)
-    padding = (small.select("query_id", "k_eff",
-                            F.explode(F.sequence(F.lit(1), F.col("k_eff").cast("int"))).alias("_pos"))
-               .join(F.broadcast(first_ids), "_pos").select("query_id", "k_eff", "doc_id"))
-    if k_max > PAD_LITERAL_LIMIT:
-        # Queries that want (nearly) every document: the answer itself pairs
-        # the query with each document, so the padding is that pairing.
-        whole = lim.filter(F.col("k_eff") > PAD_LITERAL_LIMIT).crossJoin(docs.select("doc_id"))
-        padding = padding.unionByName(whole.select("query_id", "k_eff", "doc_id"))
+    # Each query is padded with the documents at positions 1..k_eff of the
+    # id order, by an equi-join on position.  When k is bounded that is the
+    # first k_max ids (a sorted limit, at most PAD_LITERAL_LIMIT rows),
+    # numbered and broadcast; queries that want (nearly) every document join
+    # the whole collection numbered in order, the answer being that size.
+    if k_max <= PAD_LITERAL_LIMIT:
+        head = docs.select("doc_id").orderBy("doc_id").limit(k_max)
+        numbered = F.broadcast(head.withColumn("_pos", F.row_number().over(Window.orderBy("doc_id"))))
+    else:
+        numbered = terms.number_in_order(docs, "doc_id")
+    padding = (lim.select("query_id", "k_eff",
+                          F.explode(F.sequence(F.lit(1), F.col("k_eff").cast("int"))).alias("_pos"))
+               .join(numbered, "_pos").select("query_id", "k_eff", "doc_id"))
 
     scored = scores.join(lim, "query_id").select("query_id", "k_eff", "doc_id", "score")
     candidates = scored.unionByName(padding.select("query_id", "k_eff", "doc_id", F.lit(0.0).alias("score")))

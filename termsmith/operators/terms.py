@@ -87,6 +87,26 @@ def dense_ids(values: DataFrame, col: str = "term", id_col: str = "term_id") ->
             .select(col, (F.col("_offset") + F.row_number().over(within)).cast("long").alias(id_col)))
 
 
+def number_in_order(values: DataFrame, col: str, pos_col: str = "_pos") -> DataFrame:
+    """Number the distinct values of a sortable column 1..N in ascending order.
+
+    The values are range-partitioned and checkpointed (so the partitioning
+    is fixed); each partition's size gives it an offset by a running sum over
+    one row per partition, and rows are numbered within their partition.  No
+    step gathers the values in one task.
+    """
+    from termsmith.session import checkpoint_root
+    checkpoint_root(values.sparkSession)
+    ordered = (values.select(col).distinct().repartitionByRange(col)
+               .withColumn("_part", F.spark_partition_id()).checkpoint())
+    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(col)
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .select(col, (F.col("_offset") + F.row_number().over(within)).cast("long").alias(pos_col)))
+
+
 def vocabulary(doc_freq: DataFrame) -> DataFrame:
     """(term, term_id, df): the dictionary, ids 1..V in binary term order."""
     return dense_ids(doc_freq.select("term")).join(doc_freq, "term").select("term", "term_id", "df")
