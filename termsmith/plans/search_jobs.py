@@ -116,13 +116,20 @@ def search_index(spark: SparkSession, index: Index, queries: DataFrame,
 
     When the batch has at most ``literal_terms_limit`` distinct terms, they
     are pushed into the postings scan as ``term IN (...)`` so only the row
-    groups holding them are read; larger batches join the whole table.
+    groups holding them are read; larger batches join the whole table.  The
+    postings read are then hash-partitioned by document (the session's
+    shuffle partitions): that moves each needed posting once, and the
+    per-(query, document) sums that follow need no further shuffle - far
+    cheaper than shuffling the matched rows, which repeat a posting for
+    every query containing its term.
     """
     q_terms = search.query_term_counts(queries).select("term").distinct()
     postings = index.postings
     wanted = [r.term for r in q_terms.limit(literal_terms_limit + 1).collect()]
     if len(wanted) <= literal_terms_limit:
         postings = postings.filter(F.col("term").isin(wanted)) if wanted else postings.limit(0)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    postings = postings.select("term", "doc_id", "weight").repartition(n_parts, "doc_id")
     return search.search(queries, postings, index.documents(), index.metadata)
 
 
