@@ -91,13 +91,21 @@ def write_index_tables(spark: SparkSession, folder: str, distinct_texts: DataFra
                        metadata: DataFrame) -> Index:
     """Build and store an index from distinct cleaned texts per id.
 
-    Term counts feed three tables, so they are persisted for the duration of
-    the build (spilling to disk as needed; lost blocks are recomputed).  Each
-    later table is derived from the one stored before it: vocabulary from
-    counts, postings from counts and the stored vocabulary, vectors from
-    the stored postings.  Returns the stored index, opened for reading.
+    The texts table (one joined text per id) is written first, and term
+    counts are taken from it: its tokens are exactly the tokens of the
+    id's texts, so the corpus text is deduplicated and shuffled once.  Term
+    counts feed three tables, so they are persisted for the duration of the
+    build (spilling to disk as needed; lost blocks are recomputed from the
+    stored texts).  Each later table is derived from the one stored before
+    it: vocabulary from counts, postings from counts and the stored
+    vocabulary, vectors from the stored postings.  Returns the stored
+    index, opened for reading.
     """
-    counts = terms.term_counts(distinct_texts).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = (distinct_texts.groupBy("doc_id")
+              .agg(F.array_join(F.array_sort(F.collect_list("text")), " ").alias("text")))
+    _overwrite(merged, folder, "texts")
+    stored_texts = read_index_table(spark, folder, "texts")
+    counts = terms.term_counts(stored_texts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _overwrite(terms.vocabulary(terms.document_frequency(counts)), folder, "vocabulary")
         vocab = read_index_table(spark, folder, "vocabulary")
@@ -107,9 +115,6 @@ def write_index_tables(spark: SparkSession, folder: str, distinct_texts: DataFra
         counts.unpersist()
     stored_postings = read_index_table(spark, folder, "postings")
     _overwrite(terms.document_vectors(stored_postings), folder, "vectors")
-    merged = (distinct_texts.groupBy("doc_id")
-              .agg(F.array_join(F.array_sort(F.collect_list("text")), " ").alias("text")))
-    _overwrite(merged, folder, "texts")
     _overwrite(metadata, folder, "metadata")
     return load_index(spark, folder)
 
