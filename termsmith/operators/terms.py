@@ -29,6 +29,11 @@ from termsmith.functions.text import tokens
 # one running sum and to broadcast, whatever the size of the vocabulary.
 ID_BUCKET_CHARS = 3
 
+# A bucket holding more distinct terms than this (one common prefix) is
+# split again on its next ID_BUCKET_CHARS characters, so no single task
+# numbers a large share of the vocabulary.
+HEAVY_BUCKET_TERMS = 1_000_000
+
 
 def token_rows(texts: DataFrame) -> DataFrame:
     """(doc_id, term): one row per token occurrence of cleaned texts."""
@@ -67,24 +72,38 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def dense_ids(values: DataFrame, col: str = "term", id_col: str = "term_id") -> DataFrame:
+def dense_ids(values: DataFrame, col: str = "term", id_col: str = "term_id",
+              heavy_bucket: int = HEAVY_BUCKET_TERMS) -> DataFrame:
     """Number the distinct strings of ``col`` 1..V in ascending binary order.
 
     A single global ``row_number`` would send the whole vocabulary to one
     task.  Instead strings are bucketed by their first characters; bucket
     sizes (a table bounded by the alphabet, see ``ID_BUCKET_CHARS``) give
     each bucket its offset by a running sum, and ``row_number`` runs within
-    each bucket in parallel.  Bucket order agrees with string order, so the
-    ids equal a global numbering.
+    each bucket in parallel.  A bucket with more than ``heavy_bucket``
+    strings is split on its next characters, with offsets inside the bucket
+    from a running sum partitioned by bucket.  Bucket and sub-bucket order
+    agree with string order (all strings of a bucket share its prefix), so
+    the ids equal a global numbering.
     """
     keyed = values.select(col).distinct().withColumn(
-        "_bucket", F.substring(col, 1, ID_BUCKET_CHARS))
-    sizes = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(col)
-    return (keyed.join(F.broadcast(offsets), "_bucket")
-            .select(col, (F.col("_offset") + F.row_number().over(within)).cast("long").alias(id_col)))
+        "_b1", F.substring(col, 1, ID_BUCKET_CHARS))
+    sizes = keyed.groupBy("_b1").agg(F.count("*").alias("_n1"))
+    running = Window.orderBy("_b1").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b1", "_n1", F.coalesce(F.sum("_n1").over(running), F.lit(0)).alias("_o1"))
+    split = keyed.join(F.broadcast(offsets), "_b1").withColumn(
+        "_b2", F.when(F.col("_n1") > heavy_bucket,
+                      F.substring(col, ID_BUCKET_CHARS + 1, ID_BUCKET_CHARS)).otherwise(F.lit("")))
+    # One row per light bucket and per sub-bucket of a heavy one; its size
+    # is not bounded by the alphabet, so the join is left to adaptive
+    # execution rather than forced to broadcast.
+    sub_sizes = split.groupBy("_b1", "_b2").agg(F.count("*").alias("_n2"))
+    running_in_bucket = Window.partitionBy("_b1").orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)
+    sub_offsets = sub_sizes.select(
+        "_b1", "_b2", F.coalesce(F.sum("_n2").over(running_in_bucket), F.lit(0)).alias("_o2"))
+    within = Window.partitionBy("_b1", "_b2").orderBy(col)
+    return (split.join(sub_offsets, ["_b1", "_b2"])
+            .select(col, (F.col("_o1") + F.col("_o2") + F.row_number().over(within)).cast("long").alias(id_col)))
 
 
 def number_in_order(values: DataFrame, col: str, pos_col: str = "_pos") -> DataFrame:

@@ -43,4 +43,4 @@ def test_search_uses_no_python_and_limits_each_query_early(spark, stored):
 def test_vocabulary_numbering_is_not_a_single_global_window(spark, sf_small):
     vocab = LiveIndex(spark, sf_small).vocabulary
     text = vocab._jdf.queryExecution().optimizedPlan().toString()
-    assert "_bucket" in text
+    assert "_b1" in text and "_b2" in text
