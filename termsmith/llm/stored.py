@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from termsmith.session import scratch_path
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write a table once and read it back.
+
+    Later steps then read the written rows instead of working them out again,
+    also when an executor is lost.  The table lies in a new folder under
+    ``spark.checkpoint.dir``, which the cluster's owner cleans by age.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
