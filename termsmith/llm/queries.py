@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termsmith.llm.language_id import identify_languages, learn_languages
 from termsmith.llm.line_quality import line_quality
 from termsmith.llm.quality_classifier import learn_quality, score_quality
+from termsmith.llm.shingle_join import near_copies
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,11 @@ def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_quality(table(spark, tables_dir, "documents"))
 
 
+def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the group of near copies that every document belongs to."""
+    return near_copies(table(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality, having learned from good ones in two of three parts."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -54,3 +60,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop the documents without a letter of text, or whose language is a toss-up."""
     kept = identify_languages(docs, learn_languages(docs), with_text=True).where("lang_pred <> 'und' and score >= 0.5")
     return kept.select(docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
