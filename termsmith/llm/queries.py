@@ -6,6 +6,9 @@ whole and returns one row per document or vector.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from termsmith.llm.language_id import identify_languages, learn_languages
 from termsmith.llm.line_quality import line_quality
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
+from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,6 +40,17 @@ def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_quality(table(spark, tables_dir, "documents"))
 
 
+def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to files, read them back, and give each one's place and checksum.
+
+    tokenizer: a definition file, word_bpe_49k.json in the folder TOKENIZER_DIR by default.
+    """
+    documents = table(spark, tables_dir, "documents")
+    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text()
+    read = read_token_files(write_token_files(documents, definition, new_folder(documents)))
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the group of near copies that every document belongs to."""
     return near_copies(table(spark, tables_dir, "documents"))
