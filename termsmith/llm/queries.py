@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from termsmith.llm.language_id import identify_languages, learn_languages
 from termsmith.llm.line_quality import line_quality
+from termsmith.llm.packing import pack
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
+from termsmith.llm.vector_search import largest_products
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,6 +53,19 @@ def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer: str | No
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product for each one whose id 20 divides."""
+    rows = table(spark, tables_dir, "embeddings").where("embedding is not null")
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return largest_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences for a model that reads bytes."""
+    return pack_texts(spark, table(spark, tables_dir, "documents"), tables_dir)
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the group of near copies that every document belongs to."""
     return near_copies(table(spark, tables_dir, "documents"))
@@ -81,3 +96,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     """Keep the document with the smallest id of each group of near copies."""
     first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+
+
+def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pack texts by their size in bytes and an end mark; copies that differ in case only are one cluster."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    return pack(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lower("text")).alias("cluster")))
