@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsmith.llm.language_id import identify_languages, learn_languages
+from termsmith.llm.license_scan import find_licenses
 from termsmith.llm.line_quality import line_quality
+from termsmith.llm.merge_dropout import encode_with_dropout
 from termsmith.llm.packing import pack
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
@@ -66,6 +68,20 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_texts(spark, table(spark, tables_dir, "documents"), tables_dir)
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report every licence notice in the documents."""
+    return find_licenses(table(spark, tables_dir, "documents"))
+
+
+def varied_segmentations(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document with merge-dropout.
+
+    model: a SentencePiece file, piece_bpe_32k.model in the folder TOKENIZER_DIR by default.
+    """
+    path = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_with_dropout(table(spark, tables_dir, "documents"), path.read_bytes())
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the group of near copies that every document belongs to."""
     return near_copies(table(spark, tables_dir, "documents"))

@@ -86,9 +86,9 @@ class Texts:
         last[tails] = inside[tails]
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
-    def words(self, fold_case: bool) -> Words:
-        """Runs of bytes other than space and the controls 9 to 13."""
-        starts, ends = self.spans(_IN_WORD[self.data])
+    def words(self, fold_case: bool, inside: np.ndarray = _IN_WORD) -> Words:
+        """Runs of the bytes marked in ``inside``: all but space and the controls 9 to 13."""
+        starts, ends = self.spans(inside[self.data])
         codes = (_FOLDED_CODE if fold_case else _BYTE_CODE)[self.data]
         return Words(starts, ends, SequenceHash(codes).of(starts, ends), np.searchsorted(starts, self.offsets))
 
