@@ -17,6 +17,7 @@ from termsmith.llm.license_scan import find_licenses
 from termsmith.llm.line_quality import line_quality
 from termsmith.llm.merge_dropout import encode_with_dropout
 from termsmith.llm.packing import pack
+from termsmith.llm.private_data import find_private_data, labelled_by_patterns, learn_spans
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
@@ -82,6 +83,12 @@ def varied_segmentations(spark: SparkSession, tables_dir: str, model: str | None
     return encode_with_dropout(table(spark, tables_dir, "documents"), path.read_bytes())
 
 
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the personal data in every document."""
+    documents = table(spark, tables_dir, "documents")
+    return find_private_data(documents, learn_spans(labelled_by_patterns(documents))).drop("masked")
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the group of near copies that every document belongs to."""
     return near_copies(table(spark, tables_dir, "documents"))
@@ -114,6 +121,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
+def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Put the kind of personal data in place of each find; n_chars follows the new text."""
+    found = find_private_data(docs, learn_spans(labelled_by_patterns(docs))).where("masked is not null").select("doc_id", "masked").distinct()
+    masked = docs.join(found, "doc_id", "left").withColumn("text", F.coalesce("masked", "text"))
+    return masked.withColumn("n_chars", F.when(F.col("masked").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+
+
 def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack texts by their size in bytes and an end mark; copies that differ in case only are one cluster."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
