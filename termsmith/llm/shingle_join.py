@@ -5,18 +5,20 @@ when their sets' Jaccard similarity reaches a threshold; linked documents, and
 chains of them, form a component.
 
 1. Documents with equal sets become one.
-2. All sets are ordered alike: an eighth of all shingles, chosen by hash, comes
+2. All sets are ordered alike: a fifth of all shingles, chosen by hash, comes
    first, rarest first; the others follow by hash.  Two linked sets share a
    shingle within their prefixes, of size - ceil(threshold * size) + 1
    shingles.  Texts with enough shingles of their own drop out here.
 3. Sets of one size whose prefixes hold the same shared shingles form a group.
-   Each group is compared with the least edited group of each of its shingles,
-   member by member; in large families of copies this links nearly all.
+   Members are compared with the least edited one of their group, and that one
+   with a few groups drawn from each of its shingles; in large families of
+   copies this links nearly all that belong together.
 4. Where a shingle's groups still lie in several components, every pair across
    components is compared, so that no link is missed.
 
-The order's first part bounds the difference of two sets from below, which
-rules out most pairs before whole sets are compared.
+Each set also has 512 parity bits: a shingle flips the bit its hash names.  Two
+sets differ in at least as many shingles as in bits, which rules out nearly all
+pairs that are not similar before whole sets are fetched and compared.
 """
 
 from __future__ import annotations
@@ -33,8 +35,12 @@ from termsmith.operators.components import connected_components
 from termsmith.session import stored
 
 SHINGLE_WORDS = 3
-#: Signed hashes below this are the eighth whose frequencies order the sets.
-RANKED_BELOW = -(1 << 63) + (1 << 61)
+#: Signed hashes below this are the fifth whose frequencies order the sets.
+RANKED_BELOW = -(1 << 63) + (1 << 64) // 5
+#: Columns of 64 parity bits each.
+PARITIES = [f"parity{k}" for k in range(8)]
+#: Groups drawn for each shingle, with which its other groups are compared first.
+CENTRES = 4
 #: Ids up to this number are sent to every task; beyond it they are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -69,6 +75,11 @@ def _set_hash(arrays: list[np.ndarray]) -> list[bytes]:
     return [bytes(row) for row in np.column_stack(halves).view(np.uint8).reshape(len(arrays), 16)]
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount(shingles & (64 * len(PARITIES) - 1), minlength=64 * len(PARITIES)) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def _heads(percent: int, shingle_words: int):
     """Per text: size and hash of its set, and the first shingles by hash."""
 
@@ -76,7 +87,9 @@ def _heads(percent: int, shingle_words: int):
         for rows, sets in shingle_sets(parts, shingle_words):
             first = [s[: max(prefix_size(len(s), percent), np.searchsorted(s, RANKED_BELOW))] if len(s) else s for s in sets]
             size = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), size, pa.array(_set_hash(sets), pa.binary()), _lists(first)], ["doc_id", "n_shingles", "set_hash", "head"])
+            parities = np.array([_parities(s) for s in sets]).reshape(-1, len(PARITIES))
+            columns = [rows.column("doc_id"), size, pa.array(_set_hash(sets), pa.binary()), _lists(first), *map(pa.array, parities.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "head", *PARITIES])
 
     return heads
 
@@ -89,6 +102,11 @@ def _whole_sets(shingle_words: int):
     return whole
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Stored ids, sent to every task while they are few."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Candidates: sets with, in their prefix, shingles that other sets have too."""
     postings = sets.select("node", F.explode("head").alias("shingle"))
@@ -110,12 +128,10 @@ def _compared(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """False where sizes, or shingles of the ranked part, rule a pair out."""
-    size = F.col("a_size") + F.col("b_size")
+    """False where sizes or parity bits rule a pair out."""
     fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    common = F.size(F.array_intersect("a_ranked", "b_ranked"))
-    apart = F.size("a_ranked") + F.size("b_ranked") - 2 * common
-    return fits & (apart * (100 + percent) <= size * (100 - percent))
+    apart = sum(F.bit_count(F.col(f"a_{bits}").bitwiseXOR(F.col(f"b_{bits}"))) for bits in PARITIES)
+    return fits & (apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
@@ -134,44 +150,40 @@ def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SH
     doc_id that links reach.  Repeated rows count as copies of each other.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    read = documents.mapInArrow(_heads(percent, shingle_words), "doc_id long, n_shingles long, set_hash binary, head array<long>")
+    read = documents.mapInArrow(_heads(percent, shingle_words), "doc_id long, n_shingles long, set_hash binary, head array<long>, " + ", ".join(f"{bits} long" for bits in PARITIES))
     rows = stored(read.withColumn("row_id", F.monotonically_increasing_id()), "shingle-heads")
     filled = rows.where("n_shingles > 0")
     classes = stored(filled.groupBy("set_hash").agg(F.min("row_id").alias("node"), F.min("doc_id").alias("first_doc")), "shingle-classes")
-    sets = filled.join(classes.select(F.col("node").alias("row_id")), "row_id").select(F.col("row_id").alias("node"), "doc_id", "set_hash", "n_shingles", "head")
-    candidates = _prefixes(sets, percent)
-    candidates = candidates.withColumn("ranked", F.filter("head", lambda shingle: shingle < RANKED_BELOW)).drop("head")
-    members = stored(candidates, "shingle-candidates")
-    groups = members.groupBy("n_shingles", "prefix").agg(F.min(F.struct("own", "node")).alias("least"))
-    groups = stored(groups.select("n_shingles", "prefix", F.col("least.own").alias("own"), F.col("least.node").alias("group")), "shingle-groups")
-    members = stored(members.join(groups.select("n_shingles", "prefix", "group"), ["n_shingles", "prefix"]).drop("prefix"), "shingle-members")
-
-    wanted = members.select("doc_id")
-    texts = documents.join(F.broadcast(wanted) if members.count() <= BROADCAST_IDS else wanted, "doc_id", "left_semi").select("text")
-    whole = texts.mapInArrow(_whole_sets(shingle_words), "set_hash binary, shingles array<long>").dropDuplicates(["set_hash"])
-    shingles = stored(whole.join(members.select("node", "set_hash"), "set_hash").select("node", "shingles"), "shingle-sets")
-
-    postings = groups.select("group", "own", F.explode("prefix").alias("shingle"))
-    centres = postings.groupBy("shingle").agg(F.min(F.struct("own", "group")).getField("group").alias("b"))
-    near = postings.join(centres, "shingle").select(F.col("group").alias("a_group"), "b").union(groups.select(F.col("group").alias("a_group"), F.col("group").alias("b"))).distinct()
-    sides = members.select("group", "node", "n_shingles", "ranked")
-    pairs = near.join(_side(sides, "a"), "a_group").join(_side(sides, "b").drop("b_group"), "b").where("a <> b").where(_may_link(percent))
-    links = stored(_compared(pairs.select("a", "b"), shingles, percent), "shingle-links")
+    copies = stored(filled.select("row_id").join(classes.select(F.col("node").alias("row_id")), "row_id", "left_anti"), "shingle-copies")
+    sets = filled.join(_small(copies), "row_id", "left_anti").select(F.col("row_id").alias("node"), "doc_id", "set_hash", "n_shingles", "head", *PARITIES)
+    members = stored(_prefixes(sets, percent).drop("head"), "shingle-candidates")
+    groups = members.groupBy("n_shingles", "prefix").agg(F.min_by("node", F.struct("own", "node")).alias("group"))
+    members = stored(members.join(groups, ["n_shingles", "prefix"]), "shingle-members")
+
+    texts = documents.join(_small(members.select("doc_id")), "doc_id", "left_semi").select("text")
+    whole = texts.mapInArrow(_whole_sets(shingle_words), "set_hash binary, shingles array<long>")
+    shingles = stored(whole.join(_small(members.select("node", "set_hash")), "set_hash").select("node", "shingles"), "shingle-sets")
+
+    described = members.select("node", "n_shingles", *PARITIES)
+    own_group = members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))
+    firsts = stored(members.where("node = group").select("node", "n_shingles", *PARITIES, F.explode("prefix").alias("shingle")), "shingle-groups")
+    chosen = [F.min_by("node", F.xxhash64("node", "shingle", F.lit(draw))) for draw in range(CENTRES)]
+    centres = firsts.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("centres")).select("shingle", F.explode("centres").alias("node")).join(described, "node")
+    a, b = (_side(rows, side) for rows, side in ((firsts, "a"), (centres, "b")))
+    pairs = a.join(b, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a") != F.col("b")) & _may_link(percent)).select("a", "b").union(own_group).distinct()
+    links = stored(_compared(stored(pairs.select("a", "b"), "shingle-pairs"), shingles, percent), "shingle-links")
 
     parts = connected_components(links)
     placed = stored(members.join(parts.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-placed")
-    blocks = placed.select("group", "component", "n_shingles").distinct().join(groups.select("group", "prefix"), "group")
-    blocks = blocks.select("group", "component", "n_shingles", F.explode("prefix").alias("shingle"), "prefix")
-    sizes = blocks.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "component")).getField("component").alias("main"), F.count("*").alias("components"))
-    open_blocks = blocks.join(sizes.where("components > 1"), "shingle")
-    a, b = (_side(open_blocks, side).withColumnRenamed(f"{side}_shingle", "shingle") for side in "ab")
-    across = (F.col("a_component") != F.col("b_component")) & (100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-    once = (F.col("b_component") == F.col("b_main")) | (F.struct("a_component", "a_group") < F.struct("b_component", "b_group"))
-    first = F.array_min(F.array_intersect("a_prefix", "b_prefix")) == F.col("shingle")
-    met = a.where("a_component <> a_main").join(b, "shingle").where(across & once & first)
-    left, right = (_side(placed.select("group", "component", "node", "n_shingles", "ranked"), side) for side in "ab")
-    pairs = met.select("a_group", "a_component", "b_group", "b_component").distinct().join(left, ["a_group", "a_component"]).join(right, ["b_group", "b_component"]).where(_may_link(percent))
-    more = _compared(pairs.select("a", "b"), shingles, percent)
+    blocks = placed.select("component", "node", "n_shingles", *PARITIES, F.explode("prefix").alias("shingle"))
+    sizes = blocks.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    sizes = sizes.agg(F.max(F.struct("n", "component")).getField("component").alias("main"), F.count("*").alias("components"))
+    split = stored(blocks.join(sizes.where("components > 1").drop("components"), "shingle"), "shingle-blocks")
+    a, b = (_side(split, side) for side in "ab")
+    once = (F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))
+    across = a.where("a_component <> a_main").join(b, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_component") != F.col("b_component")) & once & _may_link(percent))
+    pairs = across.select("a", "b").distinct()
+    more = _compared(stored(pairs, "shingle-pairs"), shingles, percent)
 
     parts = connected_components(links.union(more))
     placed = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
