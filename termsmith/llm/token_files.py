@@ -12,6 +12,7 @@ can unpack the file.
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from termsmith.session import scratch_path, stored
 
 END_ID = 2
 MAX_FRAME_IDS = 1 << 24
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
 
 #: Seekable format: marks of the table and of its last bytes, and the flag for checksums.
@@ -54,7 +55,7 @@ class WordEncoder:
             self.known.clear()
         new = [*set().union(*split).difference(self.known)]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = array("I", found.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
