@@ -42,7 +42,7 @@ class DropoutEncoder:
         self.bytes = {int(pieces.id_to_piece(i)[1:-1], 16): i for i in ids if pieces.is_byte(i)}
         whole = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
         self.ids = {pieces.id_to_piece(i).replace(SPACE, " "): i for i in whole}
-        self.order = {pieces.id_to_piece(i).replace(SPACE, " "): -pieces.get_score(i) for i in whole}
+        self.merges = {text: (-pieces.get_score(i), i * 0x9E3779B97F4A7C15) for text, i in self.ids.items()}
         self.written = {i: text.encode() for text, i in self.ids.items()} | {i: bytes([value]) for value, i in self.bytes.items()}
         self.limit, self.seed = int(rate * 2**64), seed
         self.known: dict[int, dict[str, bytes]] = {}
@@ -51,14 +51,19 @@ class DropoutEncoder:
         """Merge a word's characters; a word is a run of spaces and what follows up to the next."""
         parts, after = [*word], [*range(1, len(word)), -1]
         before = [*range(-1, len(word) - 1)]
-        key = f"{self.seed} {variant} {word} "
+        key = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), (self.seed << 8) + variant & 0xFFFFFFFFFFFFFFFF)
+        merges, limit = self.merges, self.limit
 
         def candidate(left: int, right: int) -> tuple | None:
             merged = parts[left] + parts[right]
-            order = self.order.get(merged)
-            if order is None or self.limit and xxhash.xxh64_intdigest(f"{key}{left} {merged}") < self.limit:
+            found = merges.get(merged)
+            if found is None:
                 return None
-            return order, left, right, merged
+            if limit:  # a keyed hash of place and piece
+                mixed = (key ^ found[1] + left * 0xC2B2AE3D27D4EB4F) * 0xFF51AFD7ED558CCD & 0xFFFFFFFFFFFFFFFF
+                if (mixed ^ mixed >> 32) * 0xC4CEB9FE1A85EC53 & 0xFFFFFFFFFFFFFFFF < limit:
+                    return None
+            return found[0], left, right, merged
 
         agenda = [c for i in range(len(parts) - 1) if (c := candidate(i, i + 1))]
         heapify(agenda)
@@ -87,9 +92,9 @@ class DropoutEncoder:
         """The ids of a text, four bytes each.  A space mark in the text itself is kept as bytes."""
         if not text:
             return b""
-        known = self.known.setdefault(variant, {})
         if sum(map(len, self.known.values())) > MAX_KNOWN_WORDS:
-            self.known = {variant: (known := {})}
+            self.known.clear()
+        known = self.known.setdefault(variant, {})
         ids = []
         for place, stretch in enumerate(f" {text}".split(SPACE)):
             if place:
