@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (_absent(title_v) | _absent(url_v)).alias("_no_meta"),
     )
     as_long = F.expr("try_cast(_id_text AS BIGINT)")
-    from_string = F.when((F.col("_id_kind") == "STRING") & F.col("_id_text").rlike(r"^-?[0-9]+$"), as_long)
+    from_string = F.when((F.col("_id_kind") == "STRING") & F.col("_id_text").rlike(r"^-?[0-9]+\z"), as_long)
     doc_id = F.when(F.col("_id_kind").isin(*INTEGER_TYPES), as_long).otherwise(from_string)
     parsed = parsed.withColumn("doc_id", doc_id)
     ok = F.col("_object") & F.col("doc_id").isNotNull()
