@@ -113,10 +113,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     known = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = F.struct((F.col("shingle") >= RANKED_BELOW).alias("late"), F.when(F.col("shingle") < RANKED_BELOW, F.col("sets")).alias("sets"), "shingle")
     shared = postings.join(known, "shingle").groupBy("node").agg(F.collect_list(ranked).alias("shared"))
-    own = F.size("head") - F.size("shared")
+    own = F.col("head_size") - F.size("shared")
     left = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - own
-    candidates = sets.join(shared, "node").withColumn("own", own).where(left > 0)
-    return candidates.withColumn("prefix", F.expr("sort_array(shared)").getField("shingle")).withColumn("prefix", F.slice("prefix", 1, left.cast("int"))).drop("shared")
+    candidates = sets.withColumn("head_size", F.size("head")).drop("head").join(shared, "node").withColumn("own", own).where(left > 0)
+    return candidates.withColumn("prefix", F.expr("sort_array(shared)").getField("shingle")).withColumn("prefix", F.slice("prefix", 1, left.cast("int"))).drop("shared", "head_size")
 
 
 def _compared(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -156,7 +156,7 @@ def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SH
     classes = stored(filled.groupBy("set_hash").agg(F.min("row_id").alias("node"), F.min("doc_id").alias("first_doc")), "shingle-classes")
     copies = stored(filled.select("row_id").join(classes.select(F.col("node").alias("row_id")), "row_id", "left_anti"), "shingle-copies")
     sets = filled.join(_small(copies), "row_id", "left_anti").select(F.col("row_id").alias("node"), "doc_id", "set_hash", "n_shingles", "head", *PARITIES)
-    members = stored(_prefixes(sets, percent).drop("head"), "shingle-candidates")
+    members = stored(_prefixes(sets, percent), "shingle-candidates")
     groups = members.groupBy("n_shingles", "prefix").agg(F.min_by("node", F.struct("own", "node")).alias("group"))
     members = stored(members.join(groups, ["n_shingles", "prefix"]), "shingle-members")
 
