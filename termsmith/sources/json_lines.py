@@ -5,13 +5,15 @@ each rejected line can be traced.  Parsing is done by Spark's JSON variant
 functions, never in Python:
 
 * a line is a record when it holds exactly one JSON object (JSON whitespace
-  around it allowed).  The line is parsed wrapped in ``[...]``: that fails
-  on trailing content after the object and shows arrays and scalars as such;
+  around it allowed).  The line is parsed as the first of two array items, the
+  second being the line's own hash: whatever follows the object, even a
+  closing bracket, keeps that hash from being the second and last item;
 * ``id`` must be a JSON integer or a string of decimal digits with an
   optional leading minus, within the signed 64-bit range; fractions,
   exponents, letters and larger numbers are bad ids;
 * ``title`` and ``url`` are kept only when they are JSON strings;
-* ``text`` is a JSON string, or a JSON number read as its digits.
+* ``text`` is a JSON string, or a JSON number exactly as written (``1.50``
+  stays ``1.50``).
 
 Rejected lines get the first reason that applies: ``malformed_json``,
 ``bad_id``, ``missing_text`` (text absent or null), ``missing_metadata``
@@ -48,6 +50,17 @@ def _is_number(kind: Column) -> Column:
     return cond
 
 
+def _with_quoted_numbers(line: Column) -> Column:
+    """JSON whose numbers have become strings of the same characters.
+
+    Escapes are blanked first, so that every string ends at its next quote.
+    Raw control characters cannot occur in valid JSON and serve as marks.
+    """
+    plain = F.regexp_replace(line, r"(?s)\\.", "__")
+    marked = F.regexp_replace(plain, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse (file_name, line_no, line) rows into typed records.
 
@@ -55,11 +68,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``ok`` when the line is an object with a valid id, value columns NULL
     otherwise; ``reason`` is the first reject reason or NULL.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    mark = F.sha2("line", 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"'), mark, F.lit('"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     staged = lines.select("file_name", "line_no", "line", items.alias("_items"))
-    obj = F.col("_items")[0]
-    is_object = F.coalesce((F.array_size("_items") == 1) & _kind(obj).startswith("OBJECT"), F.lit(False))
+    obj = F.get("_items", F.lit(0))
+    alone = (F.array_size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == mark)
+    is_object = F.coalesce(alone & _kind(obj).startswith("OBJECT"), F.lit(False))
     staged = staged.select("file_name", "line_no", "line", is_object.alias("_object"),
                            F.when(is_object, obj).alias("_obj"))
     obj = F.col("_obj")
@@ -71,8 +86,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         id_kind.alias("_id_kind"), id_text.alias("_id_text"),
         F.when(_kind(title_v) == "STRING", F.try_variant_get(title_v, "$", "string")).alias("title"),
         F.when(_kind(url_v) == "STRING", F.try_variant_get(url_v, "$", "string")).alias("url"),
-        F.when((_kind(text_v) == "STRING") | _is_number(_kind(text_v)),
-               F.try_variant_get(text_v, "$", "string")).alias("text"),
+        F.when(_kind(text_v) == "STRING", F.try_variant_get(text_v, "$", "string"))
+        .when(_is_number(_kind(text_v)), F.try_variant_get(F.try_parse_json(_with_quoted_numbers(F.col("line"))), "$.text", "string"))
+        .alias("text"),
         _absent(text_v).alias("_no_text"),
         (_absent(title_v) | _absent(url_v)).alias("_no_meta"),
     )

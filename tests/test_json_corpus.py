@@ -87,3 +87,25 @@ def test_index_skips_documents_without_terms(spark, ingested):
     assert vectors == {0, 1, 2, 5, 7, 11}
     vocab = {r.term for r in index_store.read_index_table(spark, ingested, "vocabulary").collect()}
     assert "error" not in vocab and "42" in vocab
+
+
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "12345678901234567890123456789012345678901234567", "-2.5E-7", "42"])
+def test_number_texts_keep_their_digits(spark, number):
+    line = '{"id": 1, "n": [3, "4\\" 5", {"text": 6}], "title": "a \\\\", "url": "7", "text": %s}' % number
+    row = json_lines.parse_lines(spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")).first()
+    assert (row.ok, row.doc_id, row.title, row.url, row.text) == (True, 1, "a \\", "7", number)
+
+
+def test_content_after_the_object_is_malformed(spark):
+    good = '{"id": 1, "title": "t", "url": "u", "text": "x"}'
+    lines = [good, f" {good}\t", f"{good}] junk", f"{good}]", f"{good}, 1", f"{good},", f"{good} {good}", f'{good}, "x"] [', f"[{good}]", "", None]
+    rows = json_lines.parse_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").selectExpr("'f' as file_name", "*")).collect()
+    assert {r.line_no for r in rows if r.ok} == {0, 1}
+    assert {r.reason for r in rows if not r.ok} == {"malformed_json"}
+
+
+def test_ids_are_whole_numbers_in_ascii_digits(spark):
+    ids = ["5", "-5", '"5"', '"-5"', '"5\\n"', '" 5"', '"+5"', "5.0", "5e0", '"\u0665"', "9223372036854775808", '"9223372036854775807"', "null"]
+    lines = [(n, '{"id": %s, "title": "t", "url": "u", "text": "x"}' % value) for n, value in enumerate(ids)]
+    rows = json_lines.parse_lines(spark.createDataFrame(lines, "line_no long, line string").selectExpr("'f' as file_name", "*")).collect()
+    assert {r.line_no: r.doc_id for r in rows if r.ok} == {0: 5, 1: -5, 2: 5, 3: -5, 11: 2**63 - 1}
