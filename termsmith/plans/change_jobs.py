@@ -24,29 +24,30 @@ def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CORPUS_SCHEMA).parquet(index_store.table_folder(folder, CORPUS_TABLE))
+    return spark.read.schema(CORPUS_SCHEMA).parquet(index_store.published_path(spark, folder, CORPUS_TABLE))
 
 
-def write_corpus(collection: DataFrame, folder: str) -> None:
-    collection.write.mode("overwrite").parquet(index_store.table_folder(folder, CORPUS_TABLE))
+def write_corpus(spark: SparkSession, collection: DataFrame, folder: str) -> DataFrame:
+    """Store and publish the corpus table of ``folder``; returns it as stored."""
+    new = index_store.NewVersion(spark, folder)
+    stored = new.write(CORPUS_TABLE, collection)
+    new.publish()
+    return stored
 
 
 def upsert_changes(spark: SparkSession, folder: str, change_log: DataFrame) -> DataFrame:
     """Apply a batch of changes to the stored corpus table of ``folder``.
 
-    The new table is materialized in the checkpoint folder before it
-    replaces the stored one (a table cannot be overwritten while it is being
-    read).  Re-applying the same changes leaves the table unchanged.
+    The new table takes the old one's place once it is complete, so a stopped
+    job can run again.  Re-applying the same changes leaves the table unchanged.
     """
-    updated = changes.apply_changes(read_corpus(spark, folder), change_log).checkpoint()
-    write_corpus(updated, folder)
-    return read_corpus(spark, folder)
+    return write_corpus(spark, changes.apply_changes(read_corpus(spark, folder), change_log), folder)
 
 
 def apply_article_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The articles collection with the change log merged in (latest change wins)."""
     folder = out_dir or scratch_path(spark, "corpus")
-    write_corpus(changes.versioned(_base(spark, tables_dir)), folder)
+    write_corpus(spark, changes.versioned(_base(spark, tables_dir)), folder)
     current = upsert_changes(spark, folder, read_table(spark, tables_dir, "article_changes"))
     return changes.live(current)
 
@@ -61,9 +62,9 @@ def corpus_snapshot_as_of(spark: SparkSession, tables_dir: str,
 
 def build_versioned_index(spark: SparkSession, base: DataFrame, folder: str) -> None:
     """Store a base collection and its index in ``folder``, ready for updates."""
-    write_corpus(changes.versioned(base), folder)
-    corpus = changes.live(read_corpus(spark, folder))
-    index_store.write_index(spark, corpus, folder)
+    new = index_store.NewVersion(spark, folder)
+    corpus = changes.live(new.write(CORPUS_TABLE, changes.versioned(base)))
+    index_store.write_index_tables(new, documents.distinct_texts(corpus), documents.document_metadata(corpus))
 
 
 def update_index(spark: SparkSession, folder: str, change_log: DataFrame) -> None:
@@ -72,10 +73,13 @@ def update_index(spark: SparkSession, folder: str, change_log: DataFrame) -> Non
     Only changed documents are cleaned and counted again: term counts of
     untouched documents are taken from the stored postings.  Document
     frequencies, ids and weights are then derived from the combined counts,
-    so the result equals a rebuild from the updated collection.
+    so the result equals a rebuild from the updated collection.  The corpus
+    and all index tables change together, at the end: a job that stops before
+    that leaves the old ones in force and can run again.
     """
+    new = index_store.NewVersion(spark, folder)
     before = read_corpus(spark, folder)
-    after = changes.apply_changes(before, change_log).checkpoint()
+    after = new.write(CORPUS_TABLE, changes.apply_changes(before, change_log))
     old_version = before.select("doc_id", F.col("version_id").alias("_old"), F.col("deleted").alias("_old_del"))
     touched = (after.join(old_version, "doc_id", "left")
                .filter(~(F.col("version_id").eqNullSafe(F.col("_old")))
@@ -86,17 +90,13 @@ def update_index(spark: SparkSession, folder: str, change_log: DataFrame) -> Non
     fresh_docs = changes.live(after).join(touched, "doc_id", "left_semi")
     fresh = terms.term_counts(documents.distinct_texts(fresh_docs.select("doc_id", "text")))
     counts = kept.unionByName(fresh).checkpoint()
-    metadata = documents.document_metadata(changes.live(after).select("doc_id", "title", "url")).checkpoint()
-    texts = documents.merged_texts(changes.live(after).select("doc_id", "text")).checkpoint()
-    vocab = terms.vocabulary(terms.document_frequency(counts)).checkpoint()
-    index_store.write_postings(terms.term_weights(counts, vocab), folder)
-    vocab.write.mode("overwrite").parquet(index_store.table_folder(folder, "vocabulary"))
-    vocab.select("term", "df").write.mode("overwrite").parquet(index_store.table_folder(folder, "doc_freq"))
-    postings = index_store.read_index_table(spark, folder, "postings")
-    terms.document_vectors(postings).write.mode("overwrite").parquet(index_store.table_folder(folder, "vectors"))
-    texts.select("doc_id", "text").write.mode("overwrite").parquet(index_store.table_folder(folder, "texts"))
-    metadata.write.mode("overwrite").parquet(index_store.table_folder(folder, "metadata"))
-    write_corpus(after, folder)
+    new.write("metadata", documents.document_metadata(changes.live(after).select("doc_id", "title", "url")))
+    new.write("texts", documents.merged_texts(changes.live(after).select("doc_id", "text")))
+    vocab = new.write("vocabulary", terms.vocabulary(terms.document_frequency(counts)))
+    new.write("doc_freq", vocab)
+    postings = new.write_postings(terms.term_weights(counts, vocab))
+    new.write("vectors", terms.document_vectors(postings))
+    new.publish_index()
 
 
 def incremental_index_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Input is a table of physical lines (file_name, line_no, line), either read
 from a corpus folder with :func:`termsmith.sources.json_lines.read_corpus_folder`
-or given as a table.  Output tables are written into one folder, each in
-its own sub-folder, replacing only those sub-folders:
+or given as a table.  Output tables are stored in one folder and published
+together once all are complete:
 
 * ``texts``    (doc_id, text)                  one cleaned, merged text per id
 * ``metadata`` (doc_id, title, url, label)     smallest (title, url) per id
@@ -35,19 +35,16 @@ def parse_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_lines.corpus_records(json_lines.parse_lines(_lines(spark, tables_dir)))
 
 
-def write_rejects(parsed: DataFrame, folder: str) -> None:
-    (json_lines.rejects(parsed).write.mode("overwrite")
-     .parquet(index_store.table_folder(folder, "rejects")))
-
-
 def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(index_store.table_folder(folder, "rejects"))
+    return spark.read.schema(REJECT_SCHEMA).parquet(index_store.published_path(spark, folder, "rejects"))
 
 
 def corpus_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines that cannot be fully indexed or labelled, with the first reason."""
     folder = out_dir or scratch_path(spark, "corpus")
-    write_rejects(json_lines.parse_lines(_lines(spark, tables_dir)), folder)
+    new = index_store.NewVersion(spark, folder)
+    new.write("rejects", json_lines.rejects(json_lines.parse_lines(_lines(spark, tables_dir))))
+    new.publish()
     return read_rejects(spark, folder)
 
 
@@ -56,20 +53,20 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, folder: str, with_index:
 
     Lines are parsed once and kept (memory, then disk) for the three
     outputs.  With ``with_index`` the full index is built as well.
-    Returns the stored index (texts and metadata always present).
+    Returns the stored index, or None without it.
     """
+    new = index_store.NewVersion(spark, folder)
     parsed = json_lines.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_rejects(parsed, folder)
+        new.write("rejects", json_lines.rejects(parsed))
         valid = json_lines.valid_records(parsed)
         texts = documents.distinct_texts(valid.select("doc_id", "text"))
         metadata = documents.document_metadata(valid.select("doc_id", "title", "url"))
         if with_index:
-            return index_store.write_index_tables(spark, folder, texts, metadata)
-        merged = documents.merged_texts(valid.select("doc_id", "text"))
-        merged.select("doc_id", "text").write.mode("overwrite").parquet(
-            index_store.table_folder(folder, "texts"))
-        metadata.write.mode("overwrite").parquet(index_store.table_folder(folder, "metadata"))
+            return index_store.write_index_tables(new, texts, metadata)
+        new.write("texts", documents.merged_texts(valid.select("doc_id", "text")))
+        new.write("metadata", metadata)
+        new.publish()
     finally:
         parsed.unpersist()
     return None

@@ -1,9 +1,13 @@
-"""The stored index: one Parquet table folder per index table.
+"""The stored index: versions of Parquet tables, switched in one step.
 
-An index folder holds the sub-folders ``texts``, ``metadata``, ``doc_freq``,
-``vocabulary``, ``postings`` and ``vectors``.  Writing replaces each of these
-folders and nothing else, so other files kept beside an index survive a
-rebuild.  Searching only reads.
+An index folder holds ``versions/<version>/<table>`` for the tables ``texts``,
+``metadata``, ``doc_freq``, ``vocabulary``, ``postings`` and ``vectors`` (and
+others that jobs keep beside them), and ``published``: small files that name
+the version in force of each table.  A job writes whole new tables beside the
+old ones and then adds one such file.  A job that stops earlier changes nothing
+for readers and can simply run again, and searches under way go on reading the
+version they opened.  Nothing is ever removed here: delete versions that no
+longer are in force by age.  One job at a time may write to a folder.
 
 Postings are range-partitioned and sorted by (term, doc_id) before writing:
 each Parquet row group then covers a narrow band of terms, and a lookup of a
@@ -14,13 +18,16 @@ folder per term, which would make millions of tiny files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsmith.operators import documents, terms
-from termsmith.operators.index import Index
+from termsmith.operators.index import Index, consistency_report
 
 INDEX_TABLES = ("texts", "metadata", "doc_freq", "vocabulary", "postings", "vectors")
 
@@ -59,37 +66,89 @@ INDEX_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_folder(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}"
+PUBLISHED_SCHEMA = "step long, table string, version string"
 
 
-def read_index_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored index table, read with its declared schema."""
-    return spark.read.schema(INDEX_SCHEMAS[name]).parquet(table_folder(folder, name))
+class IndexValidationError(RuntimeError):
+    """A new index failed a consistency check and was not published."""
 
 
-def load_index(spark: SparkSession, folder: str) -> Index:
-    """Open a stored index for searching; reads lazily, writes nothing."""
-    t = {name: read_index_table(spark, folder, name) for name in INDEX_TABLES}
-    return Index(texts=t["texts"], metadata=t["metadata"], doc_freq=t["doc_freq"],
-                 vocabulary=t["vocabulary"], postings=t["postings"], vectors=t["vectors"])
+def published_versions(spark: SparkSession, folder: str) -> dict[str, tuple[int, str]]:
+    """The latest step and version of each table of ``folder``; empty for a new folder."""
+    try:
+        steps = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{folder.rstrip('/')}/published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = steps.groupBy("table").agg(F.max(F.struct("step", "version")).alias("last"))
+    return {r.table: (r.last.step, r.last.version) for r in latest.collect()}
+
+
+def published_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the version in force of a table lies."""
+    versions = published_versions(spark, folder)
+    if name not in versions:
+        raise FileNotFoundError(f"{folder} has no published table {name}")
+    return _path(folder, versions[name][1], name)
+
+
+def _path(folder: str, version: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/versions/{version}/{name}"
+
+
+class NewVersion:
+    """Tables written beside the published ones, which readers see from ``publish`` on."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.version = spark, folder, uuid.uuid4().hex
+        self.tables: dict[str, DataFrame] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table; returns it as stored."""
+        if name in INDEX_SCHEMAS:
+            rows = rows.select(*INDEX_SCHEMAS[name].fieldNames())
+        path = _path(self.folder, self.version, name)
+        rows.write.parquet(path)
+        self.tables[name] = self.spark.read.schema(INDEX_SCHEMAS.get(name, rows.schema)).parquet(path)
+        return self.tables[name]
+
+    def write_postings(self, postings: DataFrame) -> DataFrame:
+        """Store postings clustered by term so term lookups skip row groups."""
+        ordered = postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
+        return self.write("postings", ordered)
+
+    def publish(self) -> None:
+        """Put all tables of this version in force at once, by adding a single file."""
+        step = 1 + max((step for step, _ in published_versions(self.spark, self.folder).values()), default=0)
+        rows = [(step, name, self.version) for name in self.tables]
+        self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder.rstrip('/')}/published")
+
+    def publish_index(self) -> Index:
+        """Check that the index tables agree with each other, then publish them."""
+        index = Index(**{name: self.tables[name] for name in INDEX_TABLES})
+        failed = [r.check for r in consistency_report(index).collect() if not r.ok]
+        if failed:
+            raise IndexValidationError(f"the new index of {self.folder} failed checks: {', '.join(failed)}")
+        self.publish()
+        return index
 
 
-def _overwrite(df: DataFrame, folder: str, name: str) -> None:
-    df.select(*INDEX_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
-        table_folder(folder, name))
+def read_index_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stored index table, read with its declared schema."""
+    return spark.read.schema(INDEX_SCHEMAS[name]).parquet(published_path(spark, folder, name))
 
 
-def write_postings(postings: DataFrame, folder: str) -> None:
-    """Store postings clustered by term so term lookups skip row groups."""
-    ordered = (postings.repartitionByRange("term", "doc_id")
-               .sortWithinPartitions("term", "doc_id"))
-    _overwrite(ordered, folder, "postings")
+def load_index(spark: SparkSession, folder: str) -> Index:
+    """Open the published index for searching; writes nothing."""
+    versions = published_versions(spark, folder)
+    if missing := set(INDEX_TABLES) - set(versions):
+        raise FileNotFoundError(f"{folder} has no published index: {', '.join(sorted(missing))} missing")
+    return Index(**{name: spark.read.schema(INDEX_SCHEMAS[name]).parquet(_path(folder, versions[name][1], name)) for name in INDEX_TABLES})
 
 
-def write_index_tables(spark: SparkSession, folder: str, distinct_texts: DataFrame,
-                       metadata: DataFrame) -> Index:
-    """Build and store an index from distinct cleaned texts per id.
+def write_index_tables(new: NewVersion, distinct_texts: DataFrame, metadata: DataFrame) -> Index:
+    """Build, store and publish an index from distinct cleaned texts per id.
 
     The texts table (one joined text per id) is written first, and term
     counts are taken from it: its tokens are exactly the tokens of the
@@ -103,27 +162,23 @@ def write_index_tables(spark: SparkSession, folder: str, distinct_texts: DataFra
     """
     merged = (distinct_texts.groupBy("doc_id")
               .agg(F.array_join(F.array_sort(F.collect_list("text")), " ").alias("text")))
-    _overwrite(merged, folder, "texts")
-    stored_texts = read_index_table(spark, folder, "texts")
-    counts = terms.term_counts(stored_texts).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = terms.term_counts(new.write("texts", merged)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _overwrite(terms.vocabulary(terms.document_frequency(counts)), folder, "vocabulary")
-        vocab = read_index_table(spark, folder, "vocabulary")
-        _overwrite(vocab.select("term", "df"), folder, "doc_freq")
-        write_postings(terms.term_weights(counts, vocab), folder)
+        vocab = new.write("vocabulary", terms.vocabulary(terms.document_frequency(counts)))
+        new.write("doc_freq", vocab)
+        postings = new.write_postings(terms.term_weights(counts, vocab))
     finally:
         counts.unpersist()
-    stored_postings = read_index_table(spark, folder, "postings")
-    _overwrite(terms.document_vectors(stored_postings), folder, "vectors")
-    _overwrite(metadata, folder, "metadata")
-    return load_index(spark, folder)
+    new.write("vectors", terms.document_vectors(postings))
+    new.write("metadata", metadata)
+    return new.publish_index()
 
 
 def write_index(spark: SparkSession, corpus: DataFrame, folder: str) -> Index:
     """Index a collection (doc_id, title, url, text) into ``folder``.
 
-    Only the six index table folders are replaced; anything else in
-    ``folder`` is left as it is, and running it twice gives the same tables.
+    Readers see the old index until the new one is complete and valid.
+    Anything else in ``folder`` is left as it is.
     """
-    return write_index_tables(spark, folder, documents.distinct_texts(corpus),
+    return write_index_tables(NewVersion(spark, folder), documents.distinct_texts(corpus),
                               documents.document_metadata(corpus))
