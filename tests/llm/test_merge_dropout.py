@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from termsmith.llm.merge_dropout import encode_with_dropout
+from termsmith.llm import merge_dropout
+from termsmith.llm.merge_dropout import DropoutEncoder, encode_with_dropout
 
 TEXTS = ["", " ", "Hello  wide world,\nagain and again\t!", "  two before, two after  ", "éàü 漢字 😀 \u0000 x", "unbroken" * 400, "a\n\n b"]
 
@@ -31,3 +33,12 @@ def test_seeds_vary_the_cut_and_the_text_comes_back(spark, model):
     assert first == again != other
     assert len({tuple(ids) for ids in first[-20:]}) > 1
     assert first[-21] == []
+
+
+def test_words_merged_alone_are_cut_like_those_merged_side_by_side(model, monkeypatch):
+    texts = [*TEXTS, "several words, some extraordinarily  long ones", "ünïcode▁mark"]
+    encoder, variants = DropoutEncoder(model, 0.2, 5), np.arange(len(texts) + 2)[2:]
+    ids, cuts = encoder.encode(texts, variants)
+    monkeypatch.setattr(merge_dropout, "WIDTHS", (2,))
+    alone, alone_cuts = encoder.encode(texts, variants)
+    assert ids.tolist() == alone.tolist() and cuts.tolist() == alone_cuts.tolist()
