@@ -32,32 +32,57 @@ END_ID = 2
 MAX_FRAME_IDS = 1 << 24
 MAX_KNOWN_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
+#: New words that the tokenizer gets in one row, and the character between them.
+WORDS_IN_ROW, APART = 256, "\x01"
 
 #: Seekable format: marks of the table and of its last bytes, and the flag for checksums.
 TABLE_MARK, END_MARK, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 NO_ID = -(1 << 63)
 
 
+def stem_and_marks(word: str) -> tuple[str, str]:
+    """An ASCII word in lower case and the punctuation after its last letter; other words whole."""
+    stem = word.rstrip(".,;:!?")
+    return (stem.lower(), word[len(stem) :]) if stem.isascii() and stem[-1:].isalpha() else (word, "")
+
+
 class WordEncoder:
     """Encodes texts word by word, and each word once.
 
-    The tokenizer splits at white space before anything else, so the ids of a
-    text are those of its words in order.
+    The tokenizer folds case, splits at white space and then between letters
+    and marks, so the ids of a text are those of its words in order, and those
+    of "Word," are those of "word" and ",".  New words go to the tokenizer in
+    rows, set apart by a mark.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.mark = self.tokenizer.encode(APART, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = [*set().union(*split).difference(self.known)]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", found.ids).tobytes()
+            self.known = {"": b""}
+        new = {word: stem_and_marks(word) for word in set().union(*split).difference(self.known)}
+        self._learn([*{part for parts in new.values() for part in parts}.difference(self.known)])
+        for word, (stem, marks) in new.items():
+            self.known[word] = self.known[stem] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        alone = [word for word in words if len(self.mark) != 1 or APART in word]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+        words = [word for word in words if word not in self.known]
+        rows = [words[at : at + WORDS_IN_ROW] for at in range(0, len(words), WORDS_IN_ROW)]
+        joined = [f" {APART} ".join(row) for row in rows]
+        for row, found in zip(rows, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            data, bounds = ids.tobytes(), [-4, *(4 * ends).tolist(), 4 * len(ids)]
+            self.known.update((word, data[at + 4 : to]) for word, at, to in zip(row, bounds[:-1], bounds[1:], strict=True))
+
 
 @lru_cache(1)
 def word_encoder(definition: str) -> WordEncoder:
