@@ -246,10 +246,10 @@ def key_term_counts(keys: DataFrame, key_col: str = "query_id") -> DataFrame:
 
 
 def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int) -> DataFrame:
-    """(key, rank, doc_id, score): the first k documents of each distinct query key.
+    """(key, k, rank, doc_id, score): the first k documents of each query key.
 
-    ``keys`` is (key, k) with one row per cleaned key text and k already
-    bounded by the document count.  Keys are numbered once (the table is
+    ``keys`` is (key, k) with distinct rows and k already bounded by the
+    document count.  Keys are numbered once (the table is
     checkpointed, so the ids are stable) and ranked by number, which hashes
     and compares far faster than query strings.  Keys asking for at most
     ``BOUNDED_K`` results and keys asking for more are ranked separately,
@@ -268,9 +268,9 @@ def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int
             scores = relevance_scores(key_term_counts(subset, "key"), postings, n_terms=stats.terms)
             parts.append(top_k(scores, subset.select("query_id", "k"), docs, n_docs, k_max))
     if not parts:
-        return keys.sparkSession.createDataFrame([], "key string, rank int, doc_id long, score double")
+        return keys.sparkSession.createDataFrame([], "key string, k long, rank int, doc_id long, score double")
     ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return ranked.join(keys.select("query_id", "key"), "query_id").select("key", "rank", "doc_id", "score")
+    return ranked.join(keys.select("query_id", "key", "k"), "query_id").select("key", "k", "rank", "doc_id", "score")
 
 
 def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
@@ -281,7 +281,9 @@ def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
     (every document when k <= 0).  Searches are ranked once per distinct
     query key (same terms, same counts; :func:`rank_keys`), so a query
     repeated by many users - common in search logs - is scored once; the
-    ranking is then shared by all searches with that key.  The per-search
+    ranking is then shared by all searches with that key.  Searches for more
+    than ``BOUNDED_K`` results have a ranking of their own, so that one of them
+    does not make all others of its text read the whole ranking.  The per-search
     keys are checkpointed: the query table is read once for the key table
     and the fan-out.
     """
@@ -290,10 +292,11 @@ def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
     checkpoint_root(queries.sparkSession)
     per_search = queries.select("query_id", query_key("query_text").alias("key"),
                                 _k_eff(F.col("k"), n_docs).alias("k_eff")).checkpoint()
-    keys = per_search.groupBy("key").agg(F.max("k_eff").alias("k"))
-    ranked = rank_keys(keys, postings, docs, n_docs)
+    per_search = per_search.withColumn("deep", F.col("k_eff") > BOUNDED_K)
+    keys = per_search.groupBy("key", "deep").agg(F.max("k_eff").alias("k")).select("key", "k")
+    ranked = rank_keys(keys, postings, docs, n_docs).withColumn("deep", F.col("k") > BOUNDED_K)
     max_hits = per_search.agg(F.sum("k_eff")).first()[0] or 0
-    hits = (per_search.join(ranked, "key")
+    hits = (per_search.join(ranked, ["key", "deep"])
             .filter(F.col("rank") <= F.col("k_eff"))
             .select("query_id", "rank", "doc_id", "score"))
     return attach_labels(hits, metadata, max_hits=max_hits).select(

@@ -1,51 +1,37 @@
-"""Hourly search volume as a stream with an event-time watermark.
+"""Hourly search volume of a log that is still growing.
 
-Every search is flagged on arrival: it counts for its hour of issue when it
-arrives before the hour's end plus the grace period, otherwise it is
-counted as dropped.  Windows are finalized and appended once the
-event-time watermark (latest issue time seen minus ``max_lateness``) passes
-their end, so each window is written once, with final counts.
+The stream stores the few columns that the counts need, under each batch's id.
+Windows are counted when they are read, by the rule of
+:func:`termsmith.operators.logs.hourly_volume`: they cover every search that
+has landed, the latest hours and very late arrivals included.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termsmith.operators.logs import HOUR_MICROS
+from termsmith.operators import logs
 from termsmith.sources.tables import SCHEMAS
 from termsmith.streaming.common import run, write_batch_partition
 
-VOLUME_SCHEMA = ("window_start timestamp, window_end timestamp, n_searches long, n_dropped long, "
-                 "n_sessions long, batch_id long")
+ARRIVALS_SCHEMA = "query_id long, session_id long, issued_at timestamp, received_at timestamp, batch_id long"
 
 
 def volume_stream(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
-                  grace_hours: int = 1, max_lateness: str = "49 hours", available_now: bool = True,
-                  max_files_per_trigger: int | None = None):
+                  available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Store the arrivals of searches landing in ``log_dir``."""
     reader = spark.readStream.schema(SCHEMAS["search_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = (reader.parquet(log_dir).withWatermark("issued_at", max_lateness)
-            .dropDuplicatesWithinWatermark(["query_id"]))
-    w = F.window("issued_at", "1 hour")
-    flagged = rows.select(w.alias("w"), "session_id", "received_at", "issued_at")
-    on_time = (F.unix_micros("received_at")
-               < F.unix_micros(F.col("w.end")) + F.lit(grace_hours * HOUR_MICROS))
-    counts = (flagged.groupBy("w")
-              .agg(F.count(F.when(on_time, 1)).alias("n_searches"),
-                   F.count(F.when(~on_time, 1)).alias("n_dropped"),
-                   F.size(F.collect_set(F.when(on_time, F.col("session_id")))).cast("long").alias("n_sessions"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_searches", "n_dropped", "n_sessions"))
+    arrivals = reader.parquet(log_dir).select("query_id", "session_id", "issued_at", "received_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, out_dir, batch_id)
+        write_batch_partition(batch.distinct(), out_dir, batch_id)
 
-    writer = (counts.writeStream.outputMode("append").foreachBatch(store)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = arrivals.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return run(writer, available_now)
 
 
-def read_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(VOLUME_SCHEMA).parquet(out_dir).drop("batch_id")
+def read_volume(spark: SparkSession, out_dir: str, grace_hours: int = 1) -> DataFrame:
+    """Searches per hour of issue, counted once each, from all that has landed."""
+    return logs.hourly_volume(spark.read.schema(ARRIVALS_SCHEMA).parquet(out_dir).drop("batch_id"), grace_hours)

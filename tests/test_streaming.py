@@ -8,10 +8,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from termsmith.operators import search
+from termsmith.operators import logs, search
 from termsmith.sources import index_store
 from termsmith.sources.tables import SCHEMAS
-from termsmith.streaming import search_stream, term_counts
+from termsmith.streaming import search_stream, term_counts, volume_stream
 
 CORPUS = [
     (1, "One", "u1", "big data is big"),
@@ -65,3 +65,36 @@ def test_term_count_stream_ignores_retries(spark, tmp_path):
     term_counts.count_terms_stream(spark, landing, out, ckpt)
     got = {r.term: (r.n_searches, r.n_occurrences) for r in term_counts.read_counts(spark, out).collect()}
     assert got == {"big": (1, 2), "data": (2, 2)}
+
+
+def test_searches_in_a_late_file_are_answered_once(spark, index_dir, tmp_path):
+    landing, results, ckpt = (str(tmp_path / n) for n in ("landing", "results", "ckpt"))
+    late = log_rows(300, [("big data", 2)], -2000)
+    for rows in (log_rows(1, [(None, 2)], 0), log_rows(100, [("spark", 1)], 600), late, late + log_rows(400, [("what", 1)], 700)):
+        land(spark, rows, landing)
+        search_stream.answer_stream(spark, landing, index_dir, results, ckpt)
+    got = sorted((r.query_id, r["rank"]) for r in search_stream.read_answers(spark, results).collect())
+    assert got == [(100, 1), (300, 1), (300, 2), (400, 1)]
+
+
+def test_streamed_volume_equals_the_batch_report(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "volume", "ckpt"))
+    first, late = log_rows(1, [("a", 1)] * 90, 0), log_rows(500, [("b", 1)] * 3, -9000)
+    delayed = [(900, 8, T0, T0 + dt.timedelta(hours=5), "c", 1, "web")]
+    for rows in (first, late + first[:5], delayed):
+        land(spark, rows, landing)
+        volume_stream.volume_stream(spark, landing, out, ckpt)
+    want = logs.hourly_volume(spark.createDataFrame(first + late + delayed, SCHEMAS["search_log"]))
+    assert sorted(volume_stream.read_volume(spark, out).collect()) == sorted(want.collect())
+    assert {r.n_dropped for r in want.collect()} == {0, 1}
+
+
+def test_one_search_for_everything_leaves_others_of_its_text_short(spark, index_dir, monkeypatch):
+    monkeypatch.setattr(search, "BOUNDED_K", 2)
+    index = index_store.load_index(spark, index_dir)
+    asked = spark.createDataFrame([(i, "big data", 2) for i in range(20)] + [(99, "data big", 0)], "query_id long, query_text string, k int")
+    ranked = {}
+    for r in search.search(asked, index.postings, index.documents(), index.metadata).collect():
+        ranked.setdefault(r.query_id, {})[r["rank"]] = r.doc_id
+    assert sorted(ranked[99]) == [1, 2, 3, 4]
+    assert all(ranked[i] == {n: ranked[99][n] for n in (1, 2)} for i in range(20))
