@@ -200,7 +200,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("shard", "path", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.repartition("path").select("path", "start").mapInArrow(read, "doc_id long, start long, ids binary")
+    # A number of partitions keeps Spark from merging these few short rows into one task.
+    return placed.repartition(max(files.count(), 1), "path").select("path", "start").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def new_folder(documents: DataFrame) -> str:
