@@ -44,15 +44,13 @@ def positioned_tokens(texts: DataFrame) -> DataFrame:
     """(doc_id, position, term) over a document's joined text, from 1.
 
     The texts of a document are taken in binary order; each text's first
-    position follows the token counts of the texts before it, found by a
-    running sum over (doc_id, text, count) rows only.
+    position follows the token counts of the texts before it, a running sum
+    kept on the row.
     """
-    sized = texts.select("doc_id", "text", F.size(tokens("text")).alias("n"))
     before = Window.partitionBy("doc_id").orderBy("text").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sized.select("doc_id", "text",
-                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return (texts.join(offsets, ["doc_id", "text"])
+    offset = F.coalesce(F.sum(F.size(tokens("text"))).over(before), F.lit(0))
+    return (texts.select("doc_id", "text", offset.alias("offset"))
             .select("doc_id", "offset", F.posexplode(tokens("text")).alias("pos", "term"))
             .select("doc_id", (F.col("offset") + F.col("pos") + 1).cast("int").alias("position"),
                     "term"))
