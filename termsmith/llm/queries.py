@@ -23,6 +23,9 @@ from termsmith.llm.shingle_join import near_copies
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
 from termsmith.llm.vector_search import largest_products
 
+#: Texts that share four fifths of their five-word shingles are near copies to the stages.
+STAGE_PERCENT, STAGE_SHINGLE_WORDS = 80, 5
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -117,7 +120,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
+    first = near_copies(docs, STAGE_PERCENT, STAGE_SHINGLE_WORDS).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
