@@ -1,7 +1,7 @@
 """Pack documents into training sequences of one length, best fit first.
 
-Documents are dealt at random into lots of some thousands, each packed alone,
-largest document first.  The open sequences of a lot are ordered by the room
+Pieces are dealt at random into lots of some thousands, each packed alone,
+largest piece first.  The open sequences of a lot are ordered by the room
 left in them, and each carries one bit for every source and every cluster of
 duplicates it holds.  A document goes into the fullest sequence that has room
 and neither its source nor its cluster: the search moves on to ever emptier
@@ -12,11 +12,11 @@ share lets it pass over whole ranges that cannot.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITY = 8192
-LOT_ROWS = 10_000
+LOT_PIECES = 10_000
 #: Stands for "there is no sequence": set in empty ranges, never in a sequence.
 NONE = 1
 
@@ -98,7 +98,7 @@ def pack_lot(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return sequences, places
 
 
-def pack(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, capacity: int = CAPACITY, with_text: bool = False) -> DataFrame:
     """Place documents (doc_id, size, source, cluster) into sequences of ``capacity``.
 
     Returns a row for each piece of a document: doc_id, piece (from 0), first
@@ -108,19 +108,34 @@ def pack(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     holds two pieces of one source or cluster; a null source or cluster
     conflicts with nothing, and a null size counts as 0.  Repeated rows are
     documents of their own.
+
+    With ``with_text``, documents also have a text, and ``bytes`` holds the
+    piece's own part of its UTF-8 form, so that the pieces of a sequence in
+    order of place are its content.  Where size counts an end mark, the last
+    piece has one byte less than its size.
     """
     size = F.greatest(F.coalesce(F.col("size").cast("long"), F.lit(0)), F.lit(0))
-    pieces = documents.select("doc_id", F.col("source").cast("string").alias("source"), F.col("cluster").cast("string").alias("cluster"), size.alias("whole"))
-    pieces = pieces.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("whole") / capacity) - 1, F.lit(0)))).alias("piece"))
+    count = F.greatest(F.ceil(size / capacity), F.lit(1))
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary") if with_text else None
+
+    def part(piece: Column) -> Column:
+        own = [F.substring(text, (piece * capacity + 1).cast("int"), F.lit(capacity)).alias("bytes")] if with_text else []
+        return F.struct(piece.alias("piece"), *own)
+
+    parts = F.explode(F.transform(F.sequence(F.lit(0), count - 1), part)).alias("part")
+    pieces = documents.select("doc_id", F.col("source").cast("string").alias("source"), F.col("cluster").cast("string").alias("cluster"), size.alias("whole"), parts)
+    pieces = pieces.select("doc_id", "source", "cluster", "whole", "part.*")
     first = F.col("piece").cast("long") * capacity
-    pieces = pieces.select("doc_id", "piece", first.alias("first"), F.least(F.col("whole") - first, F.lit(capacity)).alias("size"), "source", "cluster")
-    lots = documents.count() // LOT_ROWS + 1
-    kinds = "doc_id long, piece long, first long, size long, sequence long, place long"
+    carried = ["bytes"] if with_text else []
+    pieces = pieces.select("doc_id", "piece", first.alias("first"), F.least(F.col("whole") - first, F.lit(capacity)).alias("size"), "source", "cluster", *carried)
+    lots = (documents.agg(F.sum(count)).first()[0] or 0) // LOT_PIECES + 1
+    kinds = "doc_id long, piece long, first long, size long, sequence long, place long" + ", bytes binary" * with_text
 
     def packed(lot: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequences, places = pack_lot(*(rows.column(c).to_pylist() for c in ("size", "source", "cluster")), capacity)
         own = pa.array([(lot[0].as_py() << 32) + sequence for sequence in sequences], pa.int64())
-        return pa.table([*(rows.column(c).cast(pa.int64()) for c in ("doc_id", "piece", "first", "size")), own, pa.array(places, pa.int64())], ["doc_id", "piece", "first", "size", "sequence", "place"])
+        columns = [*(rows.column(c).cast(pa.int64()) for c in ("doc_id", "piece", "first", "size")), own, pa.array(places, pa.int64()), *map(rows.column, carried)]
+        return pa.table(columns, ["doc_id", "piece", "first", "size", "sequence", "place", *carried])
 
     return pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots))).groupBy("lot").applyInArrow(packed, kinds)

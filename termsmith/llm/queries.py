@@ -69,7 +69,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences for a model that reads bytes."""
-    return pack_texts(spark, table(spark, tables_dir, "documents"), tables_dir)
+    return pack(sized(table(spark, tables_dir, "documents")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,12 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return masked.withColumn("n_chars", F.when(F.col("masked").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
-def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack texts by their size in bytes and an end mark; copies that differ in case only are one cluster."""
+def sized(docs: DataFrame) -> DataFrame:
+    """Texts with their size in bytes and an end mark; copies that differ in case only are one cluster."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return pack(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lower("text")).alias("cluster")))
+    return docs.select("doc_id", "source", "text", size.alias("size"), F.xxhash64(F.lower("text")).alias("cluster"))
+
+
+def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pack texts into sequences, each piece with its place and its own bytes."""
+    return pack(sized(docs), with_text=True)

@@ -15,3 +15,12 @@ def test_one_changed_word_in_55_makes_a_near_copy(spark):
     words = [f"w{i}" for i in range(55)]
     docs = rows_of(spark, [(1, " ".join(words)), (2, changed_copy(words, 30)), (3, " ".join(words[::-1]))])
     assert sorted(r.doc_id for r in queries.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_packed_pieces_hold_the_whole_texts(spark):
+    texts = {1: "é" * 9000, 2: "short", 3: None, 4: "x" * 8192}
+    placed = queries.pack_texts(spark, rows_of(spark, texts.items()), "").collect()
+    joined = {i: b"".join(bytes(p.bytes) for p in sorted(placed, key=lambda p: p.piece) if p.doc_id == i) for i in texts}
+    assert joined == {i: (text or "").encode() for i, text in texts.items()}
+    last = {p.doc_id: p.piece for p in sorted(placed, key=lambda p: p.piece)}
+    assert all(len(p.bytes) == p.size - (p.piece == last[p.doc_id]) for p in placed)
