@@ -31,6 +31,8 @@ MAX_TEXTS = 2000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_NO_WORD = np.zeros(256, bool)
+_NO_WORD[list(b"0123456789@")] = True
 
 
 def windows(texts: Texts) -> np.ndarray:
@@ -112,7 +114,8 @@ class CodeLengths:
         self.known = np.full(slots, -1, np.int64)
         self.cost = np.zeros((slots, len(trees.languages)), np.float32)
 
-    def of(self, texts: Texts) -> np.ndarray:
+    def of_bytes(self, texts: Texts) -> np.ndarray:
+        """The cost of every byte, one column a language."""
         window = windows(texts)
         slot = window * np.uint32(2654435761) >> self.shift
         new = np.flatnonzero(self.known[slot] != window)
@@ -124,7 +127,7 @@ class CodeLengths:
             at = found * np.uint32(2654435761) >> self.shift
             _, one = np.unique(at, return_index=True)
             self.known[at[one]], self.cost[at[one]] = found[one], bits[one]
-        return np.stack([totals_of(cost[:, k], texts.offsets) for k in range(cost.shape[1])], axis=1)
+        return cost
 
 
 def totals_of(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -133,6 +136,17 @@ def totals_of(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
+def in_plain_words(texts: Texts) -> np.ndarray:
+    """Marks the bytes of words without a digit or @; keys, numbers and addresses belong to no language."""
+    starts, ends = texts.spans(texts.data > 32)
+    odd = np.concatenate([[0], np.cumsum(_NO_WORD[texts.data])])
+    plain = odd[starts] == odd[ends]
+    change = np.zeros(len(texts.data) + 1, np.int8)
+    change[starts[plain]] += 1
+    change[ends[plain]] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) > 0
+
+
 def has_letter(texts: Texts) -> np.ndarray:
     found = totals(_LETTER[texts.data], texts.offsets) > 0
     for i in np.flatnonzero(~found & (totals(texts.data > 127, texts.offsets) > 0)):
@@ -159,16 +173,19 @@ def learn_languages(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> ContextT
     return ContextTrees.of_counts(languages, np.searchsorted(languages, counts["lang"].to_numpy(str)), counts["window"].to_numpy(), counts["n"].to_numpy())
 
 
-def identify_languages(documents: DataFrame, trees: ContextTrees, with_text: bool = False) -> DataFrame:
+def identify_languages(documents: DataFrame, trees: ContextTrees, with_text: bool = False, with_bits: bool = False) -> DataFrame:
     """Add lang_pred and score to rows that have a ``text``, which is handed on only if asked for.
 
     score is the winner's share of the probability that all languages' codes
     give to the text.  A text that is null or has no letter, and any text when
     no language was learned, is ``und`` with score 0; equally short codes go
-    to the language first in the alphabet.  Columns named lang_pred or score
-    are replaced; all others are handed on.
+    to the language first in the alphabet.  With ``with_bits``, bits_per_byte is
+    the winner's code length for each byte of the words without digits: it
+    is far greater for texts in a language that was not learned.  Columns of
+    these names are replaced; all others are handed on.
     """
-    documents = documents.drop("lang_pred", "score")
+    added = ["lang_pred", "score", *["bits_per_byte"] * with_bits]
+    documents = documents.drop(*added)
 
     def identify(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = CodeLengths(trees)
@@ -177,15 +194,21 @@ def identify_languages(documents: DataFrame, trees: ContextTrees, with_text: boo
             lowered = _lower(batch)
             at = 0
             for rows, texts in batches([lowered]):
-                bits = lengths.of(texts) if trees.languages else np.zeros((rows.num_rows, 1))
+                cost = lengths.of_bytes(texts) if trees.languages else np.zeros((len(texts.data), 1))
+                bits = np.stack([totals_of(cost[:, k], texts.offsets) for k in range(cost.shape[1])], axis=1)
                 best = bits.argmin(axis=1)
+                more = []
+                if with_bits:
+                    plain = in_plain_words(texts)
+                    own_cost = cost[np.arange(len(cost)), np.repeat(best, np.diff(texts.offsets))]
+                    more = [pa.array(totals_of(own_cost * plain, texts.offsets) / np.maximum(totals(plain, texts.offsets), 1))]
                 score = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
                 none = ~has_letter(texts) | (not trees.languages)
                 best[none], score[none] = len(names) - 1, 0
                 own = batch.slice(at, rows.num_rows)
                 own = own if with_text else own.drop_columns(["text"])
                 at += rows.num_rows
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(names[best], pa.string()), pa.array(score)], [*own.schema.names, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(names[best], pa.string()), pa.array(score), *more], [*own.schema.names, *added])
 
     fields = [field for field in documents.schema if with_text or field.name != "text"]
-    return documents.mapInArrow(identify, StructType([*fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    return documents.mapInArrow(identify, StructType([*fields, StructField("lang_pred", StringType()), *(StructField(name, DoubleType()) for name in added[1:])]))

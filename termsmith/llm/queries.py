@@ -113,9 +113,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents without a letter of text, or whose language is a toss-up."""
-    kept = identify_languages(docs, learn_languages(docs), with_text=True).where("lang_pred <> 'und' and score >= 0.5")
-    return kept.select(docs.columns)
+    """Drop the documents without a letter of text, whose language is a toss-up, or in a language not learned.
+
+    Three of four parts are learned from.  The fourth shows how long the code
+    of a known language is: texts whose code is longer by half than that of 99
+    in 100 rightly identified ones are in none of them.
+    """
+    trees = learn_languages(docs.where(fold("doc_id", 4) != 2))
+    held_out = identify_languages(docs.where(fold("doc_id", 4) == 2), trees, with_text=False, with_bits=True).where("lang_pred = lang")
+    usual = held_out.agg(F.percentile_approx("bits_per_byte", 0.99, 10_000)).first()[0]
+    judged = identify_languages(docs, trees, with_text=True, with_bits=True).where("lang_pred <> 'und' and score >= 0.5")
+    return judged.where(F.col("bits_per_byte") <= (float("inf") if usual is None else 1.5 * usual)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from termsmith.llm import queries
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -24,3 +26,12 @@ def test_packed_pieces_hold_the_whole_texts(spark):
     assert joined == {i: (text or "").encode() for i, text in texts.items()}
     last = {p.doc_id: p.piece for p in sorted(placed, key=lambda p: p.piece)}
     assert all(len(p.bytes) == p.size - (p.piece == last[p.doc_id]) for p in placed)
+
+
+def test_texts_in_a_language_never_learned_are_dropped(spark):
+    rng = random.Random(7)
+    prose = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60))
+    known = [(i, prose(letters), lang, "s", 1) for i in range(0, 400, 2) for letters, lang in [(("abcdefgh", "aa"), ("efghijkl", "bb"))[i % 4 // 2]]]
+    other = [(1001, "Все люди рождаются свободными и равными в своем достоинстве и правах", None, "s", 1), (1002, prose("qrstuvwxyz"), None, "s", 1)]
+    kept = queries.keep_known_languages(spark, spark.createDataFrame(known + other, DOCUMENT), "").collect()
+    assert sorted(r.doc_id for r in kept) == [row[0] for row in known]
