@@ -22,6 +22,7 @@ from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
 from termsmith.llm.vector_search import largest_products
+from termsmith.session import stored
 
 #: Texts that share four fifths of their five-word shingles are near copies to the stages.
 STAGE_PERCENT, STAGE_SHINGLE_WORDS = 80, 5
@@ -36,6 +37,17 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a row_id that tells rows apart also where doc_id is null or repeats."""
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-texts")
+
+
+def copy_groups(rows: DataFrame) -> DataFrame:
+    """Of every numbered row its row_id and cluster, the least row_id among its near copies."""
+    found = near_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
+    return found.select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("cluster"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, having learned from three of four parts."""
     documents = table(spark, tables_dir, "documents")
@@ -140,9 +152,12 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """Texts with their size in bytes and an end mark; copies that differ in case only are one cluster."""
+    """Texts with their size in bytes and an end mark; near copies of each other are one cluster."""
+    rows = numbered(docs.select("doc_id", "source", "text"))
+    copies = stored(copy_groups(rows).where("row_id <> cluster"), "near-copies")
+    clusters = copies.union(copies.select(F.col("cluster").alias("row_id"), "cluster").distinct())
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return docs.select("doc_id", "source", "text", size.alias("size"), F.xxhash64(F.lower("text")).alias("cluster"))
+    return rows.join(clusters, "row_id", "left").select("doc_id", "source", "text", size.alias("size"), "cluster")
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

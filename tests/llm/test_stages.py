@@ -35,3 +35,10 @@ def test_texts_in_a_language_never_learned_are_dropped(spark):
     other = [(1001, "Все люди рождаются свободными и равными в своем достоинстве и правах", None, "s", 1), (1002, prose("qrstuvwxyz"), None, "s", 1)]
     kept = queries.keep_known_languages(spark, spark.createDataFrame(known + other, DOCUMENT), "").collect()
     assert sorted(r.doc_id for r in kept) == [row[0] for row in known]
+
+
+def test_near_copies_of_different_sources_never_share_a_sequence(spark):
+    words = [f"w{i}" for i in range(55)]
+    docs = rows_of(spark, [(1, " ".join(words)), (2, changed_copy(words, 10)), (3, changed_copy(words, 30))] + [(i, f"text {i}") for i in range(4, 9)])
+    placed = {r.doc_id: r.sequence for r in queries.pack_texts(spark, docs, "").collect()}
+    assert len(placed) == 8 and len({placed[i] for i in (1, 2, 3)}) == 3 == len(set(placed.values()))
