@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from termsmith.llm.span_tagger import SpanTagger, classes
-from termsmith.llm.textarrays import batches, totals
+from termsmith.llm.textarrays import Texts, batches, totals
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
@@ -183,6 +184,29 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
+def searched(rows: pa.RecordBatch, texts: Texts, tagger: SpanTagger | None) -> tuple[list[list[Span]], list[list[Span]], list[str | None]]:
+    """Per row: the patterns' spans; these and the tagger's; the text without them, or None if there are none."""
+    base: list[list[Span]] = [[] for _ in range(rows.num_rows)]
+    every, clean = list(base), [None] * rows.num_rows
+    for i in np.flatnonzero(totals(_TRIGGER_BYTE[texts.data], texts.offsets)):
+        text = rows.column("text")[int(i)].as_py()
+        base[i] = every[i] = pattern_spans(text)
+        if tagger and (places := free_triggers(text, base[i])):
+            every[i] = sorted(base[i] + tagged_spans(tagger, text, base[i], places))
+        clean[i] = masked(text, every[i]) if every[i] else None
+    return base, every, clean
+
+
+def with_masked(documents: DataFrame, tagger: SpanTagger | None) -> DataFrame:
+    """Add masked, as find_private_data gives it, to rows of any columns that have a text."""
+
+    def mask(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in batches(parts):
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(searched(rows, texts, tagger)[2], pa.string())], [*rows.schema.names, "masked"])
+
+    return documents.mapInArrow(mask, StructType([*documents.schema, StructField("masked", StringType())]))
+
+
 def find_private_data(documents: DataFrame, tagger: SpanTagger | None) -> DataFrame:
     """Spans of personal data in documents (doc_id, text), one row for each.
 
@@ -195,14 +219,7 @@ def find_private_data(documents: DataFrame, tagger: SpanTagger | None) -> DataFr
 
     def find(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in batches(parts):
-            base: list[list[Span]] = [[] for _ in range(rows.num_rows)]
-            every, clean = list(base), [None] * rows.num_rows
-            for i in np.flatnonzero(totals(_TRIGGER_BYTE[texts.data], texts.offsets)):
-                text = rows.column("text")[int(i)].as_py()
-                base[i] = every[i] = pattern_spans(text)
-                if tagger and (places := free_triggers(text, base[i])):
-                    every[i] = sorted(base[i] + tagged_spans(tagger, text, base[i], places))
-                clean[i] = masked(text, every[i]) if every[i] else None
+            base, every, clean = searched(rows, texts, tagger)
             counts = [pa.array([sum(span[1] == kind for span in own) for own in base], pa.int64()) for kind in range(len(KINDS))]
             digests = [hashlib.sha256(_joined(own).encode()).hexdigest() for own in base]
             columns = [rows.column("doc_id"), *counts, pa.array(digests), pa.array(map(_joined, every), pa.string()), pa.array(clean, pa.string())]

@@ -17,7 +17,7 @@ from termsmith.llm.license_scan import find_licenses
 from termsmith.llm.line_quality import line_quality
 from termsmith.llm.merge_dropout import encode_with_dropout
 from termsmith.llm.packing import pack
-from termsmith.llm.private_data import find_private_data, labelled_by_patterns, learn_spans
+from termsmith.llm.private_data import find_private_data, labelled_by_patterns, learn_spans, with_masked
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
@@ -139,15 +139,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_copies(docs, STAGE_PERCENT, STAGE_SHINGLE_WORDS).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id.
+
+    Rows that repeat are copies of each other.  Texts without a word are copies of nothing and stay.
+    """
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(copy_groups(rows), "row_id").groupBy("cluster").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the kind of personal data in place of each find; n_chars follows the new text."""
-    found = find_private_data(docs, learn_spans(labelled_by_patterns(docs))).where("masked is not null").select("doc_id", "masked").distinct()
-    masked = docs.join(found, "doc_id", "left").withColumn("text", F.coalesce("masked", "text"))
+    masked = with_masked(docs, learn_spans(labelled_by_patterns(docs))).withColumn("text", F.coalesce("masked", "text"))
     return masked.withColumn("n_chars", F.when(F.col("masked").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 

@@ -42,3 +42,17 @@ def test_near_copies_of_different_sources_never_share_a_sequence(spark):
     docs = rows_of(spark, [(1, " ".join(words)), (2, changed_copy(words, 10)), (3, changed_copy(words, 30))] + [(i, f"text {i}") for i in range(4, 9)])
     placed = {r.doc_id: r.sequence for r in queries.pack_texts(spark, docs, "").collect()}
     assert len(placed) == 8 and len({placed[i] for i in (1, 2, 3)}) == 3 == len(set(placed.values()))
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    docs = rows_of(spark, [(None, "no copy of this"), (None, words), (5, words), (4, words), (4, words), (7, "twice the same"), (7, "twice the same"), (7, "another text"), (None, "ab cd"), (None, "ab cd")])
+    kept = queries.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "ab cd"), (0, "no copy of this"), (4, words), (7, "another text"), (7, "twice the same")]
+
+
+def test_masking_keeps_to_the_row(spark):
+    # The addresses are made up for this test.
+    docs = rows_of(spark, [(None, "mail a.b@c.example.com"), (7, "mail d.e@f.example.com now"), (7, "nothing here")])
+    masked = queries.mask_private_data(spark, docs, "").collect()
+    assert sorted((r.text, r.n_chars) for r in masked) == [("mail <email>", 12), ("mail <email> now", 16), ("nothing here", 12)]
