@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and reject those that are repetitive or mostly boilerplate."""
-    return line_quality(table(spark, tables_dir, "documents"))
+    return line_quality(table(spark, tables_dir, "documents")).drop("text")
 
 
 def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -27,6 +27,15 @@ def test_shared_lines_stay_in_their_first_document(spark):
     assert found[1].n_lost_words == 30 and found[7].base_failed
 
 
+def test_removed_lines_are_missing_from_the_text(spark):
+    shared = "All rights  reserved here"
+    text = lambda i: f"{shared}\n\nown line {i}\n{shared.upper()}\r\nend {i}\n"
+    rows = [(i, text(i), "host") for i in range(4)] + [(4, None, "host"), (5, "", "host"), (6, shared, "other")]
+    found = line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=3).collect()
+    assert {r.doc_id: r.text for r in found} == {0: text(0), **{i: f"\nown line {i}\nend {i}\n" for i in (1, 2, 3)}, 4: None, 5: "", 6: shared}
+    assert {r.n_lost_words for r in found if r.doc_id in (1, 2, 3)} == {8}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(3)
     text = lambda good: made_up_text(rng, "abcdefgh") if good else made_up_text(rng, "ABCDEFGH").replace(" ", "!! ")
