@@ -21,17 +21,62 @@ RUN_WORDS = 3
 WINDOW = 3
 MIN_COVERAGE = 0.8
 
-#: Common notices, by SPDX identifier and form.
+def _gnu(what: str, name: str, version: str) -> str:
+    """The notice that the GNU licences ask authors to put into each file."""
+    return f"{what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+
+
+def _gnu_only(what: str, name: str, version: str) -> str:
+    return f"{what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation."
+
+
+_GNU = {
+    "GPL-1.0": ("This program", "General Public License", "1"),
+    "GPL-2.0": ("This program", "General Public License", "2"),
+    "GPL-3.0": ("This program", "General Public License", "3"),
+    "LGPL-2.0": ("This library", "Library General Public License", "2"),
+    "LGPL-2.1": ("This library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("This library", "Lesser General Public License", "3"),
+    "AGPL-3.0": ("This program", "Affero General Public License", "3"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_BSD_TERMS = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_ADVERTISING = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization."
+_BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
+#: Common notices, by SPDX identifier and form.  Look-alikes are listed each, so that none passes for another.
 TEMPLATES = {
     "Apache-2.0 line": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.',
-    "CC-BY-NC-4.0 line": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0 line": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "ISC notice": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "MIT line": "Released under the MIT License.",
     "MIT notice": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.',
     "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "0BSD notice": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "BSD-2-Clause line": "Licensed under the BSD 2-Clause License.",
+    "BSD-2-Clause notice": _BSD_TERMS,
+    "BSD-3-Clause line": "Licensed under the BSD 3-Clause License.",
+    "BSD-3-Clause notice": f"{_BSD_TERMS} 3. {_BSD_NAMES}",
+    "BSD-4-Clause notice": f"{_BSD_TERMS} {_BSD_ADVERTISING} 4. {_BSD_NAMES}",
+    "BSL-1.0 notice": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0 line": "Licensed under CC0 1.0.",
+    "EPL-1.0 notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0 notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "MPL-1.1 notice": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.',
+    "Unlicense notice": "This is free and unencumbered software released into the public domain.",
+    **{f"{spdx} line": f"This work is licensed under the GNU {name}, version {version}." for spdx, (_, name, version) in _GNU.items()},
+    **{f"{spdx} notice": _gnu(*about) for spdx, about in _GNU.items()},
+    **{f"{spdx}-only notice": _gnu_only(*about) for spdx, about in _GNU.items()},
+    **{f"CC-{kind}-{version} line": f"Licensed under CC {kind} {version}." for kind in _CREATIVE_COMMONS for version in ("1.0", "2.0", "2.5", "3.0", "4.0")},
+    **{f"CC-{kind}-4.0 notice": f"This work is licensed under a Creative Commons {name} 4.0 International License." for kind, name in _CREATIVE_COMMONS.items()},
+    **{f"CC-{kind}-3.0 notice": f"This work is licensed under a Creative Commons {name} 3.0 Unported License." for kind, name in _CREATIVE_COMMONS.items()},
 }
 
 #: Letters, digits and all bytes beyond ASCII.
@@ -83,7 +128,12 @@ class TemplateIndex:
         self.marks, self.places = np.array(marks, np.uint64)[order], np.array(places)[order]
 
     def notices(self, words: np.ndarray, hits: list[tuple[int, int]], min_coverage: float) -> list[tuple[int, int, int, int]]:
-        """(template, matches, first word, last word) from hits (word, mark); none overlap, the longest go first."""
+        """(template, matches, first word, last word) from hits (word, mark); none overlap.
+
+        Of overlapping finds the one with the most matched words beyond those
+        that its template misses stays: the best covered among look-alikes,
+        and a whole notice before a line inside it.
+        """
         found, tried = set(), set()
         for at, mark in hits:
             for template, place in self.places[mark : np.searchsorted(self.marks, self.marks[mark], "right")].tolist():
@@ -95,7 +145,7 @@ class TemplateIndex:
                 if matches >= min_coverage * len(self.words[template]):
                     found.add((template, matches, first, last))
         kept: list[tuple[int, int, int, int]] = []
-        for one in sorted(found, key=lambda f: (-f[1], f[3] - f[2], f[2], f[0])):
+        for one in sorted(found, key=lambda f: (len(self.words[f[0]]) - 2 * f[1], f[3] - f[2], f[2], f[0])):
             if all(one[3] < other[2] or one[2] > other[3] for other in kept):
                 kept.append(one)
         return sorted(kept, key=lambda f: f[2])

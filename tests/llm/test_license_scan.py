@@ -19,3 +19,11 @@ def test_notices_and_their_places(spark):
     assert texts[2][found[2][3] : found[2][4]] == changed[:-1]
     assert 0.9 < found[2][2] < 1 == found[3][2]
     assert find_licenses(rows.limit(0)).count() == 0
+
+
+def test_look_alikes_are_told_apart(spark):
+    names = [*TEMPLATES]
+    rows = spark.createDataFrame([(i, f"Some words before. {TEMPLATES[name]} Some words after.") for i, name in enumerate(names)], "doc_id long, text string")
+    found = [(names[r.doc_id], r.license, r.coverage) for r in find_licenses(rows).collect()]
+    assert sorted(found) == sorted((name, name, 1.0) for name in names)
+    assert {"BSD-3-Clause notice", "GPL-2.0 notice", "LGPL-2.1 notice", "AGPL-3.0 notice", "CC-BY-SA-4.0 line"} <= set(names)
