@@ -23,13 +23,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from termsmith.llm.span_tagger import SpanTagger, classes
 from termsmith.llm.textarrays import Texts, batches, totals
+from termsmith.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
 MIN_CERTAINTY = 0.95
 MIN_LENGTH = 7
+#: Most texts with, and as many without, a well-formed span that are labelled for training.
 MAX_TEXTS = 1_500
-MAX_WINDOWS = 1_500
+#: Most training windows that hold a part of a labelled span, and most that hold none.
+MAX_SPAN_WINDOWS = 1_500
+MAX_OTHER_WINDOWS = 1_500
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -141,17 +145,20 @@ def _examples(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"window": windows.tolist(), "tags": [tags[a : a + WINDOW].tolist() for a in at]})
 
 
-def learn_spans(labelled: DataFrame, max_windows: int = MAX_WINDOWS) -> SpanTagger | None:
+def learn_spans(labelled: DataFrame, max_span_windows: int = MAX_SPAN_WINDOWS, max_other_windows: int = MAX_OTHER_WINDOWS) -> SpanTagger | None:
     """Train on rows (text, starts, kinds, ends), one list entry for each labelled span.
 
-    About ``max_windows`` windows are used, chosen by a hash of what they hold.
-    None if there is no labelled span.
+    Windows with and without a labelled span are drawn apart, by a hash of what
+    they hold and up to a bound of their own, so that neither kind crowds out
+    the other.  None if there is no labelled span.
     """
     rows = labelled.select("text", "starts", "kinds", "ends").where("text is not null").mapInArrow(_examples, "window array<long>, tags array<long>").distinct()
-    sample = rows.orderBy(F.xxhash64("window"), "tags").limit(max_windows).toPandas()
-    if not len(sample) or not any(map(np.any, sample["tags"])):
+    in_span = F.exists("tags", lambda tag: tag > 0)
+    drawn = [rows.where(kind).orderBy(F.xxhash64("window"), "tags").limit(most).toPandas() for kind, most in ((in_span, max_span_windows), (~in_span, max_other_windows))]
+    if not len(drawn[0]):
         return None
-    return SpanTagger(len(KINDS)).train(np.stack(sample["window"]), np.stack(sample["tags"]))
+    windows, tags = (np.stack([row for part in drawn for row in part[column]]) for column in ("window", "tags"))
+    return SpanTagger(len(KINDS)).train(windows, tags)
 
 
 def _label(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +166,23 @@ def _label(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").to_pylist()
         spans = [pattern_spans(text) for text in texts]
         columns = [[[span[i] for span in own] for own in spans] for i in range(3)]
-        yield pa.RecordBatch.from_arrays([batch.column("text"), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["text", "starts", "kinds", "ends"])
+        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("draw"), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["text", "draw", "starts", "kinds", "ends"])
 
 
 def labelled_by_patterns(documents: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """Texts with their well-formed spans as labels; about ``max_texts``, chosen by a hash of doc_id."""
-    held = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, max_texts / max(1, held.count()))
-    chosen = held.where(F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(1_000_000)) < int(1_000_000 * share))
-    return chosen.select("text").mapInArrow(_label, "text string, starts array<int>, kinds array<int>, ends array<int>")
+    """Texts with their well-formed spans as labels, chosen by a hash of doc_id.
+
+    About ``max_texts`` are texts with a span, and as many are others with a
+    digit or @, so that rare personal data is not missed.
+    """
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(1_000_000)).alias("draw")
+    held = documents.where(F.col("text").rlike("[0-9@]")).select("text", draw)
+    label = lambda rows: rows.mapInArrow(_label, "text string, draw long, starts array<int>, kinds array<int>, ends array<int>").withColumn("has_span", F.size("starts") > 0)
+    counts = {row.has_span: row["count"] for row in label(held).groupBy("has_span").count().collect()}
+    below = {kind: 1_000_000 * max_texts / max(max_texts, counts.get(kind, 0)) for kind in (True, False)}
+    chosen = label(held.where(F.col("draw") < max(below[kind] for kind in counts or below)))
+    chosen = chosen.where(F.col("draw") < F.when(F.col("has_span"), below[True]).otherwise(below[False]))
+    return stored(chosen.select("text", "starts", "kinds", "ends"), "labelled-texts")
 
 
 def _joined(spans: list[Span]) -> str:

@@ -53,6 +53,16 @@ def test_tagger_finds_held_out_spans(spark):
     assert found[1].spans == found[2].spans == "" and found[1].base_sha256 == found[2].base_sha256
 
 
+def test_rare_spans_are_learned_among_many_numbers(spark):
+    # All numbers and addresses are made up for this test.
+    numbers = " ".join(str(i * 7919) for i in range(40_000))
+    rows = [(0, numbers), *((i, f"row {i} of {i * 31}") for i in range(1, 6000)), (6000, "write to a.b@c.example.com")]
+    labelled = labelled_by_patterns(spark.createDataFrame(rows, "doc_id long, text string"), max_texts=50)
+    assert [r.text for r in labelled.where("size(starts) > 0").collect()] == [rows[-1][1]] and labelled.count() < 150
+    long = spark.createDataFrame([(numbers, [], [], []), (rows[-1][1], [9], [0], [26])], labelled.schema)
+    assert learn_spans(long) is not None
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert learn_spans(labelled_by_patterns(none)) is None
