@@ -28,6 +28,8 @@ from termsmith.llm.textarrays import Texts, batches, totals
 ORDER = 3
 UNDETERMINED = "und"
 MAX_TEXTS = 2000
+#: Counted beside a text's own bytes, so that a few rare letters do not decide over a short text.
+SPARE_BYTES = 16
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -180,8 +182,8 @@ def identify_languages(documents: DataFrame, trees: ContextTrees, with_text: boo
     give to the text.  A text that is null or has no letter, and any text when
     no language was learned, is ``und`` with score 0; equally short codes go
     to the language first in the alphabet.  With ``with_bits``, bits_per_byte is
-    the winner's code length for each byte of the words without digits: it
-    is far greater for texts in a language that was not learned.  Columns of
+    the winner's code length for each byte of the words without digits and
+    for SPARE_BYTES more: it is far greater for texts in a language that was not learned.  Columns of
     these names are replaced; all others are handed on.
     """
     added = ["lang_pred", "score", *["bits_per_byte"] * with_bits]
@@ -201,7 +203,7 @@ def identify_languages(documents: DataFrame, trees: ContextTrees, with_text: boo
                 if with_bits:
                     plain = in_plain_words(texts)
                     own_cost = cost[np.arange(len(cost)), np.repeat(best, np.diff(texts.offsets))]
-                    more = [pa.array(totals_of(own_cost * plain, texts.offsets) / np.maximum(totals(plain, texts.offsets), 1))]
+                    more = [pa.array(totals_of(own_cost * plain, texts.offsets) / (totals(plain, texts.offsets) + SPARE_BYTES))]
                 score = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
                 none = ~has_letter(texts) | (not trees.languages)
                 best[none], score[none] = len(names) - 1, 0
