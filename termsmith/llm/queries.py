@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsmith.llm.filter_audit import audit_orders, judge_documents
 from termsmith.llm.language_id import identify_languages, learn_languages
 from termsmith.llm.license_scan import find_licenses
 from termsmith.llm.line_quality import line_quality
@@ -20,6 +21,7 @@ from termsmith.llm.packing import pack
 from termsmith.llm.private_data import find_private_data, labelled_by_patterns, learn_spans, with_masked
 from termsmith.llm.quality_classifier import learn_quality, score_quality
 from termsmith.llm.shingle_join import near_copies
+from termsmith.llm.target_resampling import draw_like
 from termsmith.llm.token_files import new_folder, read_token_files, write_token_files
 from termsmith.llm.vector_search import largest_products
 from termsmith.session import stored
@@ -117,6 +119,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(documents.withColumn("held_out", fold("doc_id", 3) == 1), network)
 
 
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, likelier those that resemble the benchmark texts."""
+    return draw_like(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("n_words")
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count what five filters remove of each language, for every order of the filters."""
+    return audit_orders(judge_documents(table(spark, tables_dir, "documents")), table(spark, tables_dir, "labels"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     good = table(spark, tables_dir, "labels").where("quality = 1")
