@@ -17,6 +17,7 @@ from termsmith.llm.language_id import identify_languages, learn_languages
 from termsmith.llm.license_scan import find_licenses
 from termsmith.llm.line_quality import line_quality
 from termsmith.llm.merge_dropout import encode_with_dropout
+from termsmith.llm.minhash_copies import minhash_copies
 from termsmith.llm.packing import pack
 from termsmith.llm.private_data import find_private_data, labelled_by_patterns, learn_spans, with_masked
 from termsmith.llm.quality_classifier import learn_quality, score_quality
@@ -124,6 +125,11 @@ def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return draw_like(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("n_words")
 
 
+def documents_by_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies, by four-word shingles."""
+    return minhash_copies(table(spark, tables_dir, "documents"), shingle_words=4)
+
+
 def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count what five filters remove of each language, for every order of the filters."""
     return audit_orders(judge_documents(table(spark, tables_dir, "documents")), table(spark, tables_dir, "labels"))

@@ -10,15 +10,12 @@ chains of them, form a component.
    shingle within their prefixes, of size - ceil(threshold * size) + 1
    shingles.  Texts with enough shingles of their own drop out here.
 3. Sets of one size whose prefixes hold the same shared shingles form a group.
-   Members are compared with the least edited one of their group, and that one
-   with a few groups drawn from each of its shingles; in large families of
-   copies this links nearly all that belong together.
-4. Where a shingle's groups still lie in several components, every pair across
-   components is compared, so that no link is missed.
+   Groups that share a shingle meet, once for all their members.
+4. The groups that met are expanded, and their members linked by whole sets.
 
 Each set also has 512 parity bits: a shingle flips the bit its hash names.  Two
 sets differ in at least as many shingles as in bits, which rules out nearly all
-pairs that are not similar before whole sets are fetched and compared.
+pairs that are not similar before whole sets are compared.
 """
 
 from __future__ import annotations
@@ -27,11 +24,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsmith.llm.textarrays import SequenceHash, batches
-from termsmith.operators.components import connected_components
+from termsmith.llm.set_links import Rule, families, links
+from termsmith.llm.shingles import equal_sets, lists, set_hashes, shingle_sets, small, whole_sets, with_components
 from termsmith.session import stored
 
 SHINGLE_WORDS = 3
@@ -39,10 +36,6 @@ SHINGLE_WORDS = 3
 RANKED_BELOW = -(1 << 63) + (1 << 64) // 5
 #: Columns of 64 parity bits each.
 PARITIES = [f"parity{k}" for k in range(8)]
-#: Groups drawn for each shingle, with which its other groups are compared first.
-CENTRES = 4
-#: Ids up to this number are sent to every task; beyond it they are joined by shuffling.
-BROADCAST_IDS = 1_000_000
 
 
 def prefix_size(size: int, percent: int) -> int:
@@ -50,31 +43,6 @@ def prefix_size(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1
 
 
-def shingle_sets(rows: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """The sorted distinct shingle hashes of each text; a shorter text is one shingle."""
-    for batch, texts in batches(rows):
-        words = texts.words(fold_case=True)
-        firsts, hashes = words.windows(shingle_words)
-        cuts = np.searchsorted(firsts, words.bounds)
-        whole = SequenceHash(words.hashes).of(words.bounds[:-1], words.bounds[1:]).view(np.int64)
-        short = (np.diff(cuts) == 0) & (np.diff(words.bounds) > 0)
-        signed = hashes.view(np.int64)
-        yield batch, [whole[i : i + 1] if short[i] else np.unique(signed[cuts[i] : cuts[i + 1]]) for i in range(batch.num_rows)]
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    cuts = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(arrays) if arrays else np.empty(0, np.int64)))
-
-
-def _set_hash(arrays: list[np.ndarray]) -> list[bytes]:
-    """Sixteen bytes for each set; equal sets alone share them."""
-    cuts = np.cumsum([0, *map(len, arrays)])
-    flat = np.concatenate(arrays).view(np.uint64) if arrays else np.empty(0, np.uint64)
-    halves = [SequenceHash(flat ^ np.uint64(salt)).of(cuts[:-1], cuts[1:]) for salt in (0, 0x5DEECE66D1234567)]
-    return [bytes(row) for row in np.column_stack(halves).view(np.uint8).reshape(len(arrays), 16)]
-
-
 def _parities(shingles: np.ndarray) -> np.ndarray:
     flips = np.bincount(shingles & (64 * len(PARITIES) - 1), minlength=64 * len(PARITIES)) & 1
     return np.packbits(flips.astype(bool)).view(np.int64)
@@ -88,25 +56,12 @@ def _heads(percent: int, shingle_words: int):
             first = [s[: max(prefix_size(len(s), percent), np.searchsorted(s, RANKED_BELOW))] if len(s) else s for s in sets]
             size = pa.array([len(s) for s in sets], pa.int64())
             parities = np.array([_parities(s) for s in sets]).reshape(-1, len(PARITIES))
-            columns = [rows.column("doc_id"), size, pa.array(_set_hash(sets), pa.binary()), _lists(first), *map(pa.array, parities.T.copy())]
+            columns = [rows.column("doc_id"), size, set_hashes(sets), lists(first), *map(pa.array, parities.T.copy())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "head", *PARITIES])
 
     return heads
 
 
-def _whole_sets(shingle_words: int):
-    def whole(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in shingle_sets(parts, shingle_words):
-            yield pa.RecordBatch.from_arrays([pa.array(_set_hash(sets), pa.binary()), _lists(sets)], ["set_hash", "shingles"])
-
-    return whole
-
-
-def _small(ids: DataFrame) -> DataFrame:
-    """Stored ids, sent to every task while they are few."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Candidates: sets with, in their prefix, shingles that other sets have too."""
     postings = sets.select("node", F.explode("head").alias("shingle"))
@@ -119,27 +74,6 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return candidates.withColumn("prefix", F.expr("sort_array(shared)").getField("shingle")).withColumn("prefix", F.slice("prefix", 1, left.cast("int"))).drop("shared", "head_size")
 
 
-def _compared(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left, right = (shingles.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
-
-
-def _may_link(percent: int) -> Column:
-    """False where sizes or parity bits rule a pair out."""
-    fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    apart = sum(F.bit_count(F.col(f"a_{bits}").bitwiseXOR(F.col(f"b_{bits}"))) for bits in PARITIES)
-    return fits & (apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
-
-
-def _side(members: DataFrame, side: str) -> DataFrame:
-    """Members with their columns named for one side of a pair."""
-    names = {"node": side, "n_shingles": f"{side}_size"}
-    return members.select(*(F.col(c).alias(names.get(c, f"{side}_{c}")) for c in members.columns))
-
-
 def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of documents (doc_id, text).
 
@@ -152,41 +86,17 @@ def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SH
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     read = documents.mapInArrow(_heads(percent, shingle_words), "doc_id long, n_shingles long, set_hash binary, head array<long>, " + ", ".join(f"{bits} long" for bits in PARITIES))
     rows = stored(read.withColumn("row_id", F.monotonically_increasing_id()), "shingle-heads")
-    filled = rows.where("n_shingles > 0")
-    classes = stored(filled.groupBy("set_hash").agg(F.min("row_id").alias("node"), F.min("doc_id").alias("first_doc")), "shingle-classes")
-    copies = stored(filled.select("row_id").join(classes.select(F.col("node").alias("row_id")), "row_id", "left_anti"), "shingle-copies")
-    sets = filled.join(_small(copies), "row_id", "left_anti").select(F.col("row_id").alias("node"), "doc_id", "set_hash", "n_shingles", "head", *PARITIES)
-    members = stored(_prefixes(sets, percent), "shingle-candidates")
+    classes = equal_sets(rows)
+    copies = stored(rows.where("n_shingles > 0").select("row_id").join(classes.select(F.col("node").alias("row_id")), "row_id", "left_anti"), "shingle-copies")
+    sets = rows.where("n_shingles > 0").join(small(copies), "row_id", "left_anti").withColumnRenamed("row_id", "node")
+    members = stored(_prefixes(sets, percent), "shingle-prefixes")
     groups = members.groupBy("n_shingles", "prefix").agg(F.min_by("node", F.struct("own", "node")).alias("group"))
-    members = stored(members.join(groups, ["n_shingles", "prefix"]), "shingle-members")
-
-    texts = documents.join(_small(members.select("doc_id")), "doc_id", "left_semi").select("text")
-    whole = texts.mapInArrow(_whole_sets(shingle_words), "set_hash binary, shingles array<long>")
-    shingles = stored(whole.join(_small(members.select("node", "set_hash")), "set_hash").select("node", "shingles"), "shingle-sets")
-
-    described = members.select("node", "n_shingles", *PARITIES)
-    own_group = members.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))
-    firsts = stored(members.where("node = group").select("node", "n_shingles", *PARITIES, F.explode("prefix").alias("shingle")), "shingle-groups")
-    chosen = [F.min_by("node", F.xxhash64("node", "shingle", F.lit(draw))) for draw in range(CENTRES)]
-    centres = firsts.groupBy("shingle").agg(F.array_distinct(F.array(*chosen)).alias("centres")).select("shingle", F.explode("centres").alias("node")).join(described, "node")
-    a, b = (_side(rows, side) for rows, side in ((firsts, "a"), (centres, "b")))
-    pairs = a.join(b, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a") != F.col("b")) & _may_link(percent)).select("a", "b").union(own_group).distinct()
-    links = stored(_compared(stored(pairs.select("a", "b"), "shingle-pairs"), shingles, percent), "shingle-links")
-
-    parts = connected_components(links)
-    placed = stored(members.join(parts.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-placed")
-    blocks = placed.select("component", "node", "n_shingles", *PARITIES, F.explode("prefix").alias("shingle"))
-    sizes = blocks.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
-    sizes = sizes.agg(F.max(F.struct("n", "component")).getField("component").alias("main"), F.count("*").alias("components"))
-    split = stored(blocks.join(sizes.where("components > 1").drop("components"), "shingle"), "shingle-blocks")
-    a, b = (_side(split, side) for side in "ab")
-    once = (F.col("b_component") == F.col("b_main")) | (F.col("a") < F.col("b"))
-    across = a.where("a_component <> a_main").join(b, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_component") != F.col("b_component")) & once & _may_link(percent))
-    pairs = across.select("a", "b").distinct()
-    more = _compared(stored(pairs, "shingle-pairs"), shingles, percent)
-
-    parts = connected_components(links.union(more))
-    placed = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    component = placed.join(named, "component").select("set_hash", "component_id")
-    return rows.join(component, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    members = stored(members.join(groups, ["n_shingles", "prefix"]), "shingle-groups")
+
+    met = families(members.where("node = group").select("node", F.explode("prefix").alias("key"))).withColumnRenamed("node", "group")
+    within = members.where("node <> group").select(F.col("group").alias("centre"), "node")
+    pairs = stored(met.join(members.select("group", "node"), "group").select("centre", "node").union(within).distinct(), "families")
+    nodes = members.join(pairs.select("node").union(pairs.select("centre")).distinct(), "node", "left_semi")
+    nodes = stored(nodes.select("node", "set_hash", F.col("doc_id").alias("first_doc"), F.col("n_shingles").alias("size"), *PARITIES), "candidates")
+    rule = Rule(percent, [PARITIES], lambda apart, a, b: apart * (100 + percent) <= (a + b) * (100 - percent))
+    return with_components(rows, classes, links(pairs, nodes, whole_sets(documents, nodes, shingle_words), rule))

@@ -11,7 +11,7 @@ def shingles(text):
     return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
 
 
-def by_brute_force(rows):
+def by_brute_force(rows, percent=90):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     root = list(range(len(sets)))
 
@@ -22,7 +22,7 @@ def by_brute_force(rows):
 
     for i, (_, a) in enumerate(sets):
         for j, (_, b) in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 root[find(i)] = find(j)
     least = {}
     for i, (doc_id, _) in enumerate(sets):
