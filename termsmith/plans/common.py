@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termsmith.operators import documents, terms
 from termsmith.session import checkpoint_root
@@ -36,7 +37,7 @@ def article_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class LiveIndex:
-    """The articles index computed for one job, with term counts materialized.
+    """The index of the articles, or of another collection, computed for one job.
 
     Search jobs run a few small actions (document count, padding ids) before
     the main query; the term counts and postings they derive from are
@@ -45,9 +46,10 @@ class LiveIndex:
     raw text.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, corpus: DataFrame | None = None):
         checkpoint_root(spark)
-        self.counts = article_counts(spark, tables_dir).checkpoint()
+        corpus = articles(spark, tables_dir) if corpus is None else corpus
+        self.counts = terms.term_counts(documents.distinct_texts(corpus.select("doc_id", "text"))).checkpoint()
         self.doc_freq = terms.document_frequency(self.counts)
         self.vocabulary = terms.vocabulary(self.doc_freq)
         # Postings are kept hash-partitioned by document: scoring joins them
@@ -58,7 +60,9 @@ class LiveIndex:
         # adaptive coalescing, which would size it by the postings alone and
         # leave the much larger scoring work to a handful of tasks.
         n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.postings = (terms.term_weights(self.counts, self.vocabulary)
+        # Scoring needs no term ids, so none are given out here.
+        self.postings = (self.counts.join(self.doc_freq, "term")
+                         .withColumn("weight", F.col("tf") / F.col("df"))
                          .repartition(n_parts, "doc_id").checkpoint())
         self.docs = terms.indexed_documents(self.counts)
-        self.metadata = article_metadata(spark, tables_dir)
+        self.metadata = documents.document_metadata(corpus.select("doc_id", "title", "url"))

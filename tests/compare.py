@@ -9,7 +9,7 @@ import duckdb
 
 from termsmith.sources.tables import table_path
 
-TABLES = ("articles", "corpus_lines", "article_changes", "search_log", "query_batch", "judgments")
+TABLES = ("articles", "corpus_lines", "article_changes", "search_log", "query_batch", "judgments", "documents", "benchmark")
 
 
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
