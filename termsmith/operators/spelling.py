@@ -33,17 +33,17 @@ def _shortened(term: Column) -> Column:
     return F.array_distinct(F.concat(F.array(term), once, twice))
 
 
-def _piece(term: Column, length: Column, number: int, moved: int) -> Column:
-    """One third of a term of this length, looked for some places away, marked with length and number."""
-    first, after = (F.floor(length * n / 3).cast("int") for n in (number, number + 1))
-    start = first + moved + 1
-    text = F.when(start > 0, F.substring(term, start, after - first))
-    return F.concat_ws(" ", length.cast("string"), F.lit(str(number)), text)
+def _pieces(term: Column, edits: int) -> Column:
+    """Thirds of all terms this long or up to ``edits`` longer or shorter, as far as they could lie in this one."""
 
+    def piece(length: Column, number: Column, moved: Column) -> Column:
+        first, after = (F.floor(length * n / 3).cast("int") for n in (number, number + 1))
+        start = first + moved + 1
+        return F.concat_ws(" ", length.cast("string"), number.cast("string"), F.when(start > 0, F.substring(term, start, after - first)))
 
-def _pieces(term: Column, edits: int) -> Column:
-    moves = range(-edits, edits + 1)
-    return F.array_distinct(F.array(*(_piece(term, F.length(term) + more, number, moved) for more in moves for number in range(3) for moved in moves)))
+    moves, numbers = F.sequence(F.lit(-edits), F.lit(edits), F.lit(1)), F.sequence(F.lit(0), F.lit(2))
+    found = F.transform(moves, lambda more: F.flatten(F.transform(numbers, lambda number: F.transform(moves, lambda moved: piece(F.length(term) + more, number, moved)))))
+    return F.array_distinct(F.flatten(found))
 
 
 def with_variants(rows: DataFrame, known: bool) -> DataFrame:
