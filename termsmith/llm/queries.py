@@ -176,7 +176,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def sized(docs: DataFrame) -> DataFrame:
     """Texts with their size in bytes and an end mark; near copies of each other are one cluster."""
     rows = numbered(docs.select("doc_id", "source", "text"))
-    copies = stored(copy_groups(rows).where("row_id <> cluster"), "near-copies")
+    found = minhash_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
+    copies = stored(found.where("not kept").select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("cluster")), "near-copies")
     clusters = copies.union(copies.select(F.col("cluster").alias("row_id"), "cluster").distinct())
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return rows.join(clusters, "row_id", "left").select("doc_id", "source", "text", size.alias("size"), "cluster")

@@ -70,13 +70,18 @@ def families(keys: DataFrame) -> DataFrame:
     return rows.join(centres, "key").where("node <> centre").select("centre", "node").distinct()
 
 
-def _near_centre(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """(centre, node) of the pairs that are linked."""
+def _like_centre(pairs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """(centre, node) of the pairs that sizes and signatures let be linked."""
     joined = pairs
     for side in ("centre", "node"):
         joined = joined.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", *rule.columns))), side)
     apart = rule.differing(lambda c: F.col(f"centre_{c}"), lambda c: F.col(f"node_{c}"), F.bit_count, lambda a, b: a.bitwiseXOR(b), lambda a, b: a.bitwiseOR(b))
-    likely = stored(joined.where(rule.may_link(apart, F.col("centre_size"), F.col("node_size"))).select("centre", "node"), "likely-links")
+    return stored(joined.where(rule.may_link(apart, F.col("centre_size"), F.col("node_size"))).select("centre", "node"), "likely-links")
+
+
+def _near_centre(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """(centre, node) of the pairs that are linked."""
+    likely = _like_centre(pairs, nodes, rule)
     with_sets = likely.join(sets.withColumnRenamed("elements", "a"), "node").join(sets.select(F.col("node").alias("centre"), F.col("elements").alias("b")), "centre")
     common = F.size(F.array_intersect("a", "b"))
     return with_sets.where(100 * common >= rule.percent * (F.size("a") + F.size("b") - common)).select("centre", "node")
@@ -115,8 +120,8 @@ def _block_links(rule: Rule):
     return links
 
 
-def _outside_links(members: DataFrame, near: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule, block: int) -> DataFrame:
-    """(a, b): links of the members that are not like their centre with others of their family."""
+def _blocks(members: DataFrame, near: DataFrame, nodes: DataFrame, rule: Rule, block: int) -> DataFrame:
+    """The families' members in blocks, in which each one not in ``near`` is ``outside`` and meets every ``member`` once."""
     sized = members.join(near.withColumn("near", F.lit(True)), ["centre", "node"], "left").join(nodes.select("node", "size"), "node")
     sized = sized.select("centre", "node", "size", F.col("near").isNull().alias("stray"))
     blocks = [F.ceil(F.sum(size) / block).cast("int").alias(name) for size, name in ((F.col("size"), "rows"), (F.when(F.col("stray"), F.col("size")), "columns"))]
@@ -126,8 +131,33 @@ def _outside_links(members: DataFrame, near: DataFrame, nodes: DataFrame, sets:
     down = "transform(sequence(0, rows - 1), r -> r * columns + column)"
     cells = placed.withColumn("cell", F.explode(F.expr(f"if(stray, array_union({across}, {down}), {across})")))
     cells = cells.select("centre", "cell", "node", "stray", F.expr("cell div columns = row").alias("member"), F.expr("stray and cell % columns = column").alias("outside"))
-    whole = cells.join(nodes.select("node", "size", *rule.columns), "node").join(sets, "node")
-    return whole.groupBy("centre", "cell").applyInArrow(_block_links(rule), "a long, b long")
+    return cells.join(nodes.select("node", "size", *rule.columns), "node")
+
+
+def _with_partner(rule: Rule):
+    """Of a block's outside ones, those that signatures let be linked with a member."""
+
+    def found(rows: pa.Table) -> pa.Table:
+        node, size, member = (rows.column(c).to_numpy() for c in ("node", "size", "member"))
+        bits = {c: rows.column(c).to_numpy().view(np.uint64) for c in rule.columns}
+        kept = []
+        for q in np.flatnonzero(rows.column("outside").to_numpy()):
+            apart = rule.differing(lambda c: bits[c][q], lambda c: bits[c], np.bitwise_count, np.bitwise_xor, np.bitwise_or)
+            if (member & (node != node[q]) & rule.may_link(np.asarray(apart).astype(np.int64), size[q], size)).any():
+                kept.append(q)
+        return rows.select(["centre", "node"]).take(pa.array(kept, pa.int64()))
+
+    return found
+
+
+def likely_members(members: DataFrame, nodes: DataFrame, rule: Rule, block: int = BLOCK_ELEMENTS) -> DataFrame:
+    """The members (centre, node) that signatures let be linked with anyone in their family.
+
+    Texts that merely share a passage drop out here, before whole sets are read.
+    """
+    near = _like_centre(members, nodes, rule)
+    others = _blocks(members, near, nodes, rule, block).groupBy("centre", "cell").applyInArrow(_with_partner(rule), "centre long, node long")
+    return stored(near.union(others.distinct()), "likely-members")
 
 
 def links(members: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule, block: int = BLOCK_ELEMENTS) -> DataFrame:
@@ -138,4 +168,6 @@ def links(members: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule, blo
     members.  All three are read more than once.
     """
     near = stored(_near_centre(members, nodes, sets, rule), "centre-links")
-    return stored(near.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(_outside_links(members, near, nodes, sets, rule, block)), "set-links")
+    blocks = _blocks(members, near, nodes, rule, block).join(sets, "node").groupBy("centre", "cell")
+    found = blocks.applyInArrow(_block_links(rule), "a long, b long")
+    return stored(near.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(found), "set-links")

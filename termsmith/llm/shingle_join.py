@@ -13,7 +13,7 @@ chains of them, form a component.
    Groups that share a shingle meet, once for all their members.
 4. The groups that met are expanded, and their members linked by whole sets.
 
-Each set also has 512 parity bits: a shingle flips the bit its hash names.  Two
+Each set also has 2048 parity bits: a shingle flips the bit its hash names.  Two
 sets differ in at least as many shingles as in bits, which rules out nearly all
 pairs that are not similar before whole sets are compared.
 """
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsmith.llm.set_links import Rule, families, links
+from termsmith.llm.set_links import Rule, families, likely_members, links
 from termsmith.llm.shingles import equal_sets, lists, set_hashes, shingle_sets, small, whole_sets, with_components
 from termsmith.session import stored
 
@@ -35,7 +35,7 @@ SHINGLE_WORDS = 3
 #: Signed hashes below this are the fifth whose frequencies order the sets.
 RANKED_BELOW = -(1 << 63) + (1 << 64) // 5
 #: Columns of 64 parity bits each.
-PARITIES = [f"parity{k}" for k in range(8)]
+PARITIES = [f"parity{k}" for k in range(32)]
 
 
 def prefix_size(size: int, percent: int) -> int:
@@ -99,4 +99,6 @@ def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SH
     nodes = members.join(pairs.select("node").union(pairs.select("centre")).distinct(), "node", "left_semi")
     nodes = stored(nodes.select("node", "set_hash", F.col("doc_id").alias("first_doc"), F.col("n_shingles").alias("size"), *PARITIES), "candidates")
     rule = Rule(percent, [PARITIES], lambda apart, a, b: apart * (100 + percent) <= (a + b) * (100 - percent))
+    pairs = likely_members(pairs, nodes, rule)
+    nodes = stored(nodes.join(pairs.select("node").union(pairs.select("centre")).distinct(), "node", "left_semi"), "likely-nodes")
     return with_components(rows, classes, links(pairs, nodes, whole_sets(documents, nodes, shingle_words), rule))
