@@ -106,6 +106,6 @@ def minhash_copies(documents: DataFrame, percent: int = 80, shingle_words: int =
     nodes = rows.withColumnRenamed("row_id", "node").join(classes.select("node", "first_doc"), "node")
     members = stored(families(nodes.select("node", F.explode("keys").alias("key"))), "families")
     met = members.select("node").union(members.select("centre")).distinct()
-    nodes = stored(nodes.join(met, "node", "left_semi").select("node", "set_hash", "first_doc", F.col("n_shingles").alias("size"), *rule.columns), "candidates")
+    nodes = stored(nodes.join(met, "node", "left_semi").select("node", "set_hash", "first_doc", F.col("n_shingles").alias("size"), F.col("n_shingles").alias("known"), *rule.columns), "candidates")
     found = with_components(rows, classes, links(members, nodes, whole_sets(documents, nodes, shingle_words), rule))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -41,13 +41,23 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a row_id that tells rows apart also where doc_id is null or repeats."""
-    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-texts")
+    """(row_id, document): every row with a number of its own.
+
+    That is doc_id, unless some are null or repeat.  Only then are rows
+    numbered, which takes a copy of them, as numbers must not change when a
+    lost task runs again.
+    """
+    key = F.col("doc_id").cast("long")
+    document = F.struct("*").alias("document")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(key)).first()
+    if rows == ids:
+        return docs.select(key.alias("row_id"), document)
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), document), "numbered-texts")
 
 
 def copy_groups(rows: DataFrame) -> DataFrame:
     """Of every numbered row its row_id and cluster, the least row_id among its near copies."""
-    found = near_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
+    found = near_copies(rows.select(F.col("row_id").alias("doc_id"), "document.text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
     return found.select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("cluster"))
 
 
@@ -163,8 +173,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     """
     rows = numbered(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    first = rows.select("row_id", "doc_id").join(copy_groups(rows), "row_id").groupBy("cluster").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
+    first = rows.select("row_id", "document.doc_id").join(copy_groups(rows), "row_id").groupBy("cluster").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select("document.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -176,11 +186,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def sized(docs: DataFrame) -> DataFrame:
     """Texts with their size in bytes and an end mark; near copies of each other are one cluster."""
     rows = numbered(docs.select("doc_id", "source", "text"))
-    found = minhash_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
+    found = minhash_copies(rows.select(F.col("row_id").alias("doc_id"), "document.text"), STAGE_PERCENT, STAGE_SHINGLE_WORDS)
     copies = stored(found.where("not kept").select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("cluster")), "near-copies")
     clusters = copies.union(copies.select(F.col("cluster").alias("row_id"), "cluster").distinct())
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return rows.join(clusters, "row_id", "left").select("doc_id", "source", "text", size.alias("size"), "cluster")
+    return rows.select("row_id", "document.*").join(clusters, "row_id", "left").select("doc_id", "source", "text", size.alias("size"), "cluster")
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ no task holds a whole family, and a block names only as many links as it needs
 to join its members.
 
 Every set also has signature bits, with a rule for how many may differ between
-similar sets, which spares most comparisons of whole sets.
+similar sets, and the number of its elements that other sets may have too.  Both
+spare most comparisons of whole sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from termsmith.session import stored
 
 #: Elements of all sets in a block; a larger set is a block of its own.
 BLOCK_ELEMENTS = 1_000_000
+#: Members of small families whose signatures one task compares at a time.
+LOT_MEMBERS = 10_000
 
 
 @dataclass
@@ -46,9 +49,10 @@ class Rule:
     def columns(self) -> list[str]:
         return [column for plane in self.planes for column in plane]
 
-    def may_link(self, apart, a, b):
-        """For sizes and differing bits as columns or as arrays."""
-        return (100 * a >= self.percent * b) & (100 * b >= self.percent * a) & self.fits(apart, a, b)
+    def may_link(self, apart, a, b, known_a, known_b):
+        """For differing bits, sizes, and the elements of each that other sets have too, as columns or as arrays."""
+        least = self.percent * (a + b)  # in common, times 100 + percent
+        return ((100 + self.percent) * known_a >= least) & ((100 + self.percent) * known_b >= least) & self.fits(apart, a, b)
 
     def differing(self, a: Callable, b: Callable, count: Callable, xor: Callable, either: Callable):
         """Differing bits of two signatures, given how to get a column of each."""
@@ -70,13 +74,18 @@ def families(keys: DataFrame) -> DataFrame:
     return rows.join(centres, "key").where("node <> centre").select("centre", "node").distinct()
 
 
-def _near_centre(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """(centre, node) of the pairs that are linked."""
+def _like_centre(pairs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """(centre, node) of the pairs that sizes and signatures let be linked."""
     joined = pairs
     for side in ("centre", "node"):
-        joined = joined.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", *rule.columns))), side)
+        joined = joined.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "known", *rule.columns))), side)
     apart = rule.differing(lambda c: F.col(f"centre_{c}"), lambda c: F.col(f"node_{c}"), F.bit_count, lambda a, b: a.bitwiseXOR(b), lambda a, b: a.bitwiseOR(b))
-    likely = stored(joined.where(rule.may_link(apart, F.col("centre_size"), F.col("node_size"))).select("centre", "node"), "likely-links")
+    return stored(joined.where(rule.may_link(apart, F.col("centre_size"), F.col("node_size"), F.col("centre_known"), F.col("node_known"))).select("centre", "node"), "likely-links")
+
+
+def _near_centre(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """(centre, node) of the pairs that are linked."""
+    likely = _like_centre(pairs, nodes, rule)
     with_sets = likely.join(sets.withColumnRenamed("elements", "a"), "node").join(sets.select(F.col("node").alias("centre"), F.col("elements").alias("b")), "centre")
     common = F.size(F.array_intersect("a", "b"))
     return with_sets.where(100 * common >= rule.percent * (F.size("a") + F.size("b") - common)).select("centre", "node")
@@ -86,7 +95,7 @@ def _block_links(rule: Rule):
     """Within a block: enough links to join all members that its ``outside`` ones link to."""
 
     def links(rows: pa.Table) -> pa.Table:
-        node, size = rows.column("node").to_numpy(), rows.column("size").to_numpy()
+        node, size, known = (rows.column(c).to_numpy() for c in ("node", "size", "known"))
         group = np.where(rows.column("stray").to_numpy(), node, -1)  # members like the centre are joined already
         bits = {c: rows.column(c).to_numpy().view(np.uint64) for c in rule.columns}
         elements = rows.column("elements").combine_chunks()
@@ -97,7 +106,7 @@ def _block_links(rule: Rule):
         found = []
         for q in np.flatnonzero(rows.column("outside").to_numpy()):
             apart = rule.differing(lambda c: bits[c][q], lambda c: bits[c], np.bitwise_count, np.bitwise_xor, np.bitwise_or)
-            possible = member & (group != group[q]) & rule.may_link(np.asarray(apart).astype(np.int64), size[q], size)
+            possible = member & (group != group[q]) & rule.may_link(np.asarray(apart).astype(np.int64), size[q], size, known[q], known)
             if not possible.any():
                 continue
             own = flat[cuts[q] : cuts[q + 1]]
@@ -115,8 +124,8 @@ def _block_links(rule: Rule):
     return links
 
 
-def _outside_links(members: DataFrame, near: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule, block: int) -> DataFrame:
-    """(a, b): links of the members that are not like their centre with others of their family."""
+def _blocks(members: DataFrame, near: DataFrame, nodes: DataFrame, rule: Rule, block: int) -> DataFrame:
+    """The families' members in blocks, in which each one not in ``near`` is ``outside`` and meets every ``member`` once."""
     sized = members.join(near.withColumn("near", F.lit(True)), ["centre", "node"], "left").join(nodes.select("node", "size"), "node")
     sized = sized.select("centre", "node", "size", F.col("near").isNull().alias("stray"))
     blocks = [F.ceil(F.sum(size) / block).cast("int").alias(name) for size, name in ((F.col("size"), "rows"), (F.when(F.col("stray"), F.col("size")), "columns"))]
@@ -125,17 +134,52 @@ def _outside_links(members: DataFrame, near: DataFrame, nodes: DataFrame, sets:
     across = "transform(sequence(0, columns - 1), c -> row * columns + c)"
     down = "transform(sequence(0, rows - 1), r -> r * columns + column)"
     cells = placed.withColumn("cell", F.explode(F.expr(f"if(stray, array_union({across}, {down}), {across})")))
-    cells = cells.select("centre", "cell", "node", "stray", F.expr("cell div columns = row").alias("member"), F.expr("stray and cell % columns = column").alias("outside"))
-    whole = cells.join(nodes.select("node", "size", *rule.columns), "node").join(sets, "node")
-    return whole.groupBy("centre", "cell").applyInArrow(_block_links(rule), "a long, b long")
+    cells = cells.select("centre", "cell", "node", "stray", F.expr("cell div columns = row").alias("member"), F.expr("stray and cell % columns = column").alias("outside"), F.expr("rows * columns = 1").alias("single"))
+    return cells.join(nodes.select("node", "size", "known", *rule.columns), "node")
+
+
+def _with_partner(rule: Rule):
+    """Of the outside ones of some blocks, those that signatures let be linked with a member of theirs."""
+
+    def found(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("centre")
+        centre, node, size, known, member, outside = (rows.column(c).to_numpy() for c in ("centre", "node", "size", "known", "member", "outside"))
+        bits = np.array([[rows.column(c).to_numpy().view(np.uint64) for c in plane] for plane in rule.planes]).transpose(2, 0, 1).copy()
+        kept = []
+        cuts = [0, *(np.flatnonzero(np.diff(centre)) + 1).tolist(), len(centre)]
+        for at, to in zip(cuts[:-1], cuts[1:], strict=True):
+            for q in at + np.flatnonzero(outside[at:to]):
+                apart = np.bitwise_count(np.bitwise_or.reduce(bits[at:to] ^ bits[q], axis=1)).sum(axis=1, dtype=np.int64)
+                if (member[at:to] & (node[at:to] != node[q]) & rule.may_link(apart, size[q], size[at:to], known[q], known[at:to])).any():
+                    kept.append(q)
+        return rows.select(["centre", "node"]).take(pa.array(kept, pa.int64()))
+
+    return found
+
+
+def likely_members(members: DataFrame, nodes: DataFrame, rule: Rule, block: int = BLOCK_ELEMENTS) -> DataFrame:
+    """The members (centre, node) that signatures let be linked with anyone in their family.
+
+    Texts that merely share a passage drop out here, before whole sets are
+    read.  Most families are small, so those of a single block go to tasks in
+    lots.
+    """
+    near = _like_centre(members, nodes, rule)
+    blocks = _blocks(members, near, nodes, rule, block)
+    lots = members.count() // LOT_MEMBERS + 1
+    lot = F.when(F.col("single"), F.pmod(F.xxhash64("centre"), F.lit(lots))).otherwise(F.col("centre"))
+    others = blocks.withColumn("lot", lot).groupBy("lot", "single", "cell").applyInArrow(_with_partner(rule), "centre long, node long")
+    return stored(near.union(others.distinct()), "likely-members")
 
 
 def links(members: DataFrame, nodes: DataFrame, sets: DataFrame, rule: Rule, block: int = BLOCK_ELEMENTS) -> DataFrame:
     """(a, b): links that join all similar sets among the families' members.
 
-    members: (centre, node) without repeats; nodes: (node, size and the
-    signature columns); sets: (node, elements) of every node and centre in
+    members: (centre, node) without repeats; nodes: (node, size, known and
+    the signature columns), where known counts the elements that other sets may have; sets: (node, elements) of every node and centre in
     members.  All three are read more than once.
     """
     near = stored(_near_centre(members, nodes, sets, rule), "centre-links")
-    return stored(near.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(_outside_links(members, near, nodes, sets, rule, block)), "set-links")
+    blocks = _blocks(members, near, nodes, rule, block).join(sets, "node").groupBy("centre", "cell")
+    found = blocks.applyInArrow(_block_links(rule), "a long, b long")
+    return stored(near.select(F.col("centre").alias("a"), F.col("node").alias("b")).union(found), "set-links")

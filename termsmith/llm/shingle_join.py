@@ -15,7 +15,8 @@ chains of them, form a component.
 
 Each set also has 512 parity bits: a shingle flips the bit its hash names.  Two
 sets differ in at least as many shingles as in bits, which rules out nearly all
-pairs that are not similar before whole sets are compared.
+pairs that are not similar before whole sets are compared.  In long texts the
+bits say little, but shingles of their own, known from step 2, count as well.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsmith.llm.set_links import Rule, families, links
+from termsmith.llm.set_links import Rule, families, likely_members, links
 from termsmith.llm.shingles import equal_sets, lists, set_hashes, shingle_sets, small, whole_sets, with_components
 from termsmith.session import stored
 
@@ -97,6 +98,8 @@ def near_copies(documents: DataFrame, percent: int = 90, shingle_words: int = SH
     within = members.where("node <> group").select(F.col("group").alias("centre"), "node")
     pairs = stored(met.join(members.select("group", "node"), "group").select("centre", "node").union(within).distinct(), "families")
     nodes = members.join(pairs.select("node").union(pairs.select("centre")).distinct(), "node", "left_semi")
-    nodes = stored(nodes.select("node", "set_hash", F.col("doc_id").alias("first_doc"), F.col("n_shingles").alias("size"), *PARITIES), "candidates")
+    nodes = stored(nodes.select("node", "set_hash", F.col("doc_id").alias("first_doc"), F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("own")).alias("known"), *PARITIES), "candidates")
     rule = Rule(percent, [PARITIES], lambda apart, a, b: apart * (100 + percent) <= (a + b) * (100 - percent))
+    pairs = likely_members(pairs, nodes, rule)
+    nodes = stored(nodes.join(pairs.select("node").union(pairs.select("centre")).distinct(), "node", "left_semi"), "likely-nodes")
     return with_components(rows, classes, links(pairs, nodes, whole_sets(documents, nodes, shingle_words), rule))
