@@ -15,6 +15,7 @@ import struct
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,11 @@ NO_ID = -(1 << 63)
 
 
 def stem_and_marks(word: str) -> tuple[str, str]:
-    """An ASCII word in lower case and the punctuation after its last letter; other words whole."""
-    stem = word.rstrip(".,;:!?")
-    return (stem.lower(), word[len(stem) :]) if stem.isascii() and stem[-1:].isalpha() else (word, "")
+    """A word up to its last letter, in lower case if it is ASCII, and the punctuation after that; other words whole."""
+    stem = word.rstrip(punctuation)
+    if not stem[-1:].isalpha():
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
 
 class WordEncoder:
@@ -51,20 +54,26 @@ class WordEncoder:
 
     The tokenizer folds case, splits at white space and then between letters
     and marks, so the ids of a text are those of its words in order, and those
-    of "Word," are those of "word" and ",".  New words go to the tokenizer in
-    rows, set apart by a mark.
+    of "Word," are those of "word" and ",".  Words that hold the name of a
+    control token in any case stay whole, as only its exact spelling counts.
+    New words go to the tokenizer in rows, set apart by a mark.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
         self.mark = self.tokenizer.encode(APART, add_special_tokens=False).ids
+        self.controls = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known = {"": b""}
         new = {word: stem_and_marks(word) for word in set().union(*split).difference(self.known)}
+        folded = " ".join(new).lower()
+        for control in self.controls:
+            if control in folded:
+                new.update((word, (word, "")) for word in new if control in word.lower())
         self._learn([*{part for parts in new.values() for part in parts}.difference(self.known)])
         for word, (stem, marks) in new.items():
             self.known[word] = self.known[stem] + self.known[marks]

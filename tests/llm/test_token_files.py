@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from pathlib import Path
 
@@ -35,6 +36,15 @@ def test_files_give_back_the_ids_of_whole_texts(spark, definition, tmp_path, mon
     assert np.frombuffer(first.ids(0), "<u4")[-1] == 2
 
 
+def test_mixes_of_marks_case_and_control_tokens(definition):
+    draw = random.Random(5)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "<|", "|>", "endoftext", "It's", "'S", "'", "É", "e\u0301", "ß", "ΑΣ", "7", "%%%", "?!", ",", ".", " ", " ", "\n", "\t", "\u00a0", "ab", "Z", "\x01", "\x1c", "\u0301"]
+    texts = ["<|ENDOFTEXT|>abc", *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5000))]
+    tokenizer = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, token_files.WordEncoder(definition).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_long_documents_fill_several_frames_and_damage_is_noticed(tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "MAX_FRAME_IDS", 10)
     writer = token_files.TokenFileWriter()
