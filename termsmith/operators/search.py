@@ -245,7 +245,8 @@ def key_term_counts(keys: DataFrame, key_col: str = "query_id") -> DataFrame:
                     F.size(F.filter("_t", lambda t: t == F.col("term"))).cast("long").alias("qtf")))
 
 
-def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int) -> DataFrame:
+def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int,
+              decimals: int | None = None) -> DataFrame:
     """(key, k, rank, doc_id, score): the first k documents of each query key.
 
     ``keys`` is (key, k) with distinct rows and k already bounded by the
@@ -253,7 +254,8 @@ def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int
     checkpointed, so the ids are stable) and ranked by number, which hashes
     and compares far faster than query strings.  Keys asking for at most
     ``BOUNDED_K`` results and keys asking for more are ranked separately,
-    so the first group keeps its map-side top-k.
+    so the first group keeps its map-side top-k.  With ``decimals``, scores are
+    rounded before they are compared.
     """
     checkpoint_root(keys.sparkSession)
     keys = keys.withColumn("query_id", F.monotonically_increasing_id()).checkpoint()
@@ -266,6 +268,8 @@ def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int
     for subset, k_max in ((keys.filter(bounded), stats.small), (keys.filter(~bounded), stats.large)):
         if k_max:
             scores = relevance_scores(key_term_counts(subset, "key"), postings, n_terms=stats.terms)
+            if decimals is not None:
+                scores = scores.withColumn("score", F.round("score", decimals))
             parts.append(top_k(scores, subset.select("query_id", "k"), docs, n_docs, k_max))
     if not parts:
         return keys.sparkSession.createDataFrame([], "key string, k long, rank int, doc_id long, score double")
@@ -273,12 +277,12 @@ def rank_keys(keys: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int
     return ranked.join(keys.select("query_id", "key", "k"), "query_id").select("key", "k", "rank", "doc_id", "score")
 
 
-def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
-           metadata: DataFrame, n_docs: int | None = None) -> DataFrame:
-    """Answer a table of (query_id, query_text, k) queries.
+def rank_queries(queries: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int | None = None,
+                 decimals: int | None = None) -> DataFrame:
+    """(query_id, rank, doc_id, score) of a table of (query_id, query_text, k) queries.
 
-    Result: (query_id, rank, doc_id, score, title, url, label), ranks 1..k
-    (every document when k <= 0).  Searches are ranked once per distinct
+    Ranks run 1..k (every document when k <= 0); a query without a text gets no
+    rows.  Any postings with a ``weight`` can be given.  Searches are ranked once per distinct
     query key (same terms, same counts; :func:`rank_keys`), so a query
     repeated by many users - common in search logs - is scored once; the
     ranking is then shared by all searches with that key.  Searches for more
@@ -287,6 +291,12 @@ def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
     keys are checkpointed: the query table is read once for the key table
     and the fan-out.
     """
+    return _rank_queries(queries, postings, docs, n_docs, decimals)[0]
+
+
+def _rank_queries(queries: DataFrame, postings: DataFrame, docs: DataFrame, n_docs: int | None,
+                  decimals: int | None) -> tuple[DataFrame, int]:
+    """The hits of :func:`rank_queries` and the most rows that they can have."""
     if n_docs is None:
         n_docs = docs.count()
     checkpoint_root(queries.sparkSession)
@@ -294,10 +304,21 @@ def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
                                 _k_eff(F.col("k"), n_docs).alias("k_eff")).checkpoint()
     per_search = per_search.withColumn("deep", F.col("k_eff") > BOUNDED_K)
     keys = per_search.groupBy("key", "deep").agg(F.max("k_eff").alias("k")).select("key", "k")
-    ranked = rank_keys(keys, postings, docs, n_docs).withColumn("deep", F.col("k") > BOUNDED_K)
+    ranked = rank_keys(keys, postings, docs, n_docs, decimals).withColumn("deep", F.col("k") > BOUNDED_K)
     max_hits = per_search.agg(F.sum("k_eff")).first()[0] or 0
     hits = (per_search.join(ranked, ["key", "deep"])
             .filter(F.col("rank") <= F.col("k_eff"))
             .select("query_id", "rank", "doc_id", "score"))
+    return hits, max_hits
+
+
+def search(queries: DataFrame, postings: DataFrame, docs: DataFrame,
+           metadata: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """Answer a table of (query_id, query_text, k) queries.
+
+    Result: (query_id, rank, doc_id, score, title, url, label), ranked by
+    :func:`rank_queries`.
+    """
+    hits, max_hits = _rank_queries(queries, postings, docs, n_docs, None)
     return attach_labels(hits, metadata, max_hits=max_hits).select(
         "query_id", "rank", "doc_id", "score", "title", "url", "label")
