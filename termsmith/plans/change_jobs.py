@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from termsmith.operators import changes, documents, terms
 from termsmith.session import scratch_path
-from termsmith.sources import index_store
+from termsmith.sources import index_segments, index_store
 from termsmith.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 15, 0, 0, 0)
+RELEASES = (dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1))
 CORPUS_TABLE = "corpus"
 CORPUS_SCHEMA = ("doc_id long, title string, url string, text string, version_at timestamp, "
                  "version_id long, deleted boolean")
@@ -105,3 +106,22 @@ def incremental_index_update(spark: SparkSession, tables_dir: str, out_dir: str
     build_versioned_index(spark, _base(spark, tables_dir), folder)
     update_index(spark, folder, read_table(spark, tables_dir, "article_changes"))
     return index_store.read_index_table(spark, folder, "postings")
+
+
+def publish_index_versions(spark: SparkSession, tables_dir: str, cutoffs: tuple[dt.datetime, ...] = RELEASES,
+                           out_dir: str | None = None) -> DataFrame:
+    """Release the index as the collection stood at each of ``cutoffs`` (UTC times), one after the other.
+
+    Each release is written beside the live index as a segment of changed
+    documents, checked, and published in one step; one that fails its checks
+    raises an error and the live index stays.  A run that stopped goes on in the
+    same ``out_dir`` after its last release.  Result: the size of the index at
+    each release, and how many documents came, went or changed.
+    """
+    folder = out_dir or scratch_path(spark, "releases")
+    utc = [c.replace(tzinfo=dt.timezone.utc) for c in sorted(set(cutoffs))]
+    done = len(index_segments.segment_history(spark, folder))
+    for cutoff in utc[done:]:
+        index_segments.update_segments(spark, folder, corpus_snapshot_as_of(spark, tables_dir, cutoff), cutoff)
+    released = spark.read.schema(index_segments.SEGMENTS_SCHEMA).parquet(index_store.published_path(spark, folder, index_segments.SEGMENTS))
+    return released.select(F.col("segment").alias("version"), "as_of", "n_docs", "n_terms", "n_postings", "n_added", "n_removed", "n_changed")

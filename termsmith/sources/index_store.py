@@ -90,10 +90,11 @@ def published_path(spark: SparkSession, folder: str, name: str) -> str:
     versions = published_versions(spark, folder)
     if name not in versions:
         raise FileNotFoundError(f"{folder} has no published table {name}")
-    return _path(folder, versions[name][1], name)
+    return table_path(folder, versions[name][1], name)
 
 
-def _path(folder: str, version: str, name: str) -> str:
+def table_path(folder: str, version: str, name: str) -> str:
+    """Where a version's table lies, published or not."""
     return f"{folder.rstrip('/')}/versions/{version}/{name}"
 
 
@@ -108,7 +109,7 @@ class NewVersion:
         """Store a table; returns it as stored."""
         if name in INDEX_SCHEMAS:
             rows = rows.select(*INDEX_SCHEMAS[name].fieldNames())
-        path = _path(self.folder, self.version, name)
+        path = table_path(self.folder, self.version, name)
         rows.write.parquet(path)
         self.tables[name] = self.spark.read.schema(INDEX_SCHEMAS.get(name, rows.schema)).parquet(path)
         return self.tables[name]
@@ -144,7 +145,7 @@ def load_index(spark: SparkSession, folder: str) -> Index:
     versions = published_versions(spark, folder)
     if missing := set(INDEX_TABLES) - set(versions):
         raise FileNotFoundError(f"{folder} has no published index: {', '.join(sorted(missing))} missing")
-    return Index(**{name: spark.read.schema(INDEX_SCHEMAS[name]).parquet(_path(folder, versions[name][1], name)) for name in INDEX_TABLES})
+    return Index(**{name: spark.read.schema(INDEX_SCHEMAS[name]).parquet(table_path(folder, versions[name][1], name)) for name in INDEX_TABLES})
 
 
 def write_index_tables(new: NewVersion, distinct_texts: DataFrame, metadata: DataFrame) -> Index:
