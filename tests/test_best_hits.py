@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termsmith.operators import best_hits, search
+from termsmith.operators import best_hits, search, similarity
 
 
 def test_blocks_return_the_best_matches_and_few_others(spark, monkeypatch):
@@ -31,3 +31,14 @@ def test_short_rankings_do_not_list_every_match(spark, monkeypatch):
     queries = spark.createDataFrame([(1, "the", 2), (2, "none", 1)], "query_id long, query_text string, k int")
     ranked = search.rank_queries(queries, postings, postings.select("doc_id"))
     assert sorted(map(tuple, ranked.collect())) == [(1, 1, 0, 1.0), (1, 2, 1, 1.0), (2, 1, 0, 0.0)]
+
+
+def test_look_alikes_do_not_list_every_match(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a row for every match")
+
+    monkeypatch.setattr(search, "relevance_scores", refuse)
+    postings = spark.createDataFrame([("the", doc, 1.0 + doc) for doc in range(9)], "term string, doc_id long, weight double")
+    seeds = spark.createDataFrame([(2,), (8,)], "seed_id long")
+    found = similarity.more_like_this(seeds, postings, postings.select("doc_id"), top=2)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 8, 27.0), (2, 2, 7, 24.0), (8, 1, 7, 72.0), (8, 2, 6, 63.0)]
