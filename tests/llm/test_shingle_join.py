@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from termsmith.llm import shingle_join
 from termsmith.llm.shingle_join import near_copies
 
 
@@ -59,3 +60,25 @@ def test_repeated_rows_and_empty_table(spark):
     rows = spark.createDataFrame([(3, "a b c d"), (3, "a b c d"), (4, "A b c d")], "doc_id long, text string")
     assert sorted(map(tuple, near_copies(rows).collect())) == [(3, 2, 3), (3, 2, 3), (4, 2, 3)]
     assert near_copies(rows.limit(0)).count() == 0
+
+
+def test_long_copies_of_different_lengths(spark):
+    words = [f"w{i}" for i in range(1100)]
+    rows = [(i, " ".join(words[:n])) for i, n in enumerate([1100, 1040, 1020, 900, 530, 510, 460, 300])]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == by_brute_force(rows)
+
+
+def test_long_texts_with_shared_passages_are_not_compared_whole(spark, monkeypatch):
+    passages = [" ".join(f"p{p}w{i}" for i in range(1000)) for p in range(4)]
+    rows = [(4 * a + b, f"{passages[a]} {passages[b]}") for a in range(4) for b in range(a + 1, 4)]
+    compared, whole_sets = [], shingle_join.whole_sets
+
+    def noted(documents, wanted, shingle_words):
+        compared.extend(wanted.select("node").collect())
+        return whole_sets(documents, wanted, shingle_words)
+
+    monkeypatch.setattr(shingle_join, "whole_sets", noted)
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 80, 5).collect()
+    assert all(row.doc_id == row.component_id for row in found) and len(found) == 6
+    assert not compared
