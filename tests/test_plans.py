@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsmith.operators import search
-from termsmith.plans import search_jobs
+from termsmith.plans import analysis_jobs, search_jobs
 from termsmith.plans.common import LiveIndex
 from termsmith.sources import index_store
 
@@ -44,3 +44,9 @@ def test_vocabulary_numbering_is_not_a_single_global_window(spark, sf_small):
     vocab = LiveIndex(spark, sf_small).vocabulary
     text = vocab._jdf.queryExecution().optimizedPlan().toString()
     assert "_b1" in text and "_b2" in text
+
+
+def test_vocabulary_size_keeps_no_sketch_for_each_document(spark, sf_small):
+    text = plan(analysis_jobs.approx_vocabulary_size(spark, sf_small))
+    sketches = [line for line in text.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("keys=[]" in line for line in sketches)
