@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from termsmith.llm import shingle_join
 from termsmith.operators import feedback, search, similarity
 from termsmith.plans import analysis_jobs
 from termsmith.plans.common import LiveIndex
@@ -55,6 +56,21 @@ def test_near_duplicates_on_sample_tables(spark, sf_small):
     assert got == brute_clusters(sets)
 
 
+def test_a_family_of_near_duplicates_makes_few_links(spark, monkeypatch):
+    sets = {d: {f"t{i}" for i in range(40)} - {f"t{d % 40}"} | {f"T{d // 40}"} for d in range(200)}
+    joined, with_components = [], shingle_join.with_components
+
+    def noted(rows, classes, links):
+        joined.append(links.count())
+        return with_components(rows, classes, links)
+
+    monkeypatch.setattr(shingle_join, "with_components", noted)
+    pairs = spark.createDataFrame([(d, t) for d, s in sets.items() for t in s], "doc_id long, term string")
+    found = similarity.near_duplicate_clusters(pairs, pairs.groupBy("term").agg(F.count("*").alias("df")))
+    assert {r.doc_id: (r.cluster_id, r.cluster_size) for r in found.collect()} == brute_clusters(sets)
+    assert len(joined) == 1 and joined[0] < 5 * len(sets)
+
+
 def brute_feedback(postings, queries, rounds=2):
     by_term = defaultdict(dict)
     by_doc = defaultdict(dict)
