@@ -4,6 +4,7 @@ The log rows are made up for the test.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from termsmith.operators import logs, search
 from termsmith.sources import index_store
 from termsmith.sources.tables import SCHEMAS
-from termsmith.streaming import search_stream, term_counts, volume_stream
+from termsmith.streaming import corpus_ingest, search_stream, term_counts, volume_stream
 
 CORPUS = [
     (1, "One", "u1", "big data is big"),
@@ -98,3 +99,17 @@ def test_one_search_for_everything_leaves_others_of_its_text_short(spark, index_
         ranked.setdefault(r.query_id, {})[r["rank"]] = r.doc_id
     assert sorted(ranked[99]) == [1, 2, 3, 4]
     assert all(ranked[i] == {n: ranked[99][n] for n in (1, 2)} for i in range(20))
+
+
+def test_corpus_ingest_rewrites_its_tables_less_often_than_files_land(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    for i in range(6):  # the lines are made up for the test; id 0 gets another text in every file
+        lines = [{"id": n, "title": f"t{n}", "url": f"u{i}", "text": f"text {i}"} for n in (0, i + 1)]
+        (landing / f"{i}.jsonl").write_text("".join(json.dumps(line) + "\n" for line in lines))
+        corpus_ingest.ingest_stream(spark, str(landing), out, ckpt)
+        texts = {r.doc_id: r.text for r in corpus_ingest.read_texts(spark, out).collect()}
+        assert texts == {0: " ".join(f"text {n}" for n in range(i + 1))} | {n + 1: f"text {n}" for n in range(i + 1)}
+    urls = {r.doc_id: r.url for r in corpus_ingest.read_metadata(spark, out).collect()}
+    assert urls == {0: "u0"} | {n + 1: f"u{n}" for n in range(6)}
+    assert sorted(p.name for p in (tmp_path / "out" / "texts").glob("batch_id=*")) == ["batch_id=0", "batch_id=1", "batch_id=3"]
