@@ -42,3 +42,15 @@ def test_look_alikes_do_not_list_every_match(spark, monkeypatch):
     seeds = spark.createDataFrame([(2,), (8,)], "seed_id long")
     found = similarity.more_like_this(seeds, postings, postings.select("doc_id"), top=2)
     assert sorted(map(tuple, found.collect())) == [(2, 1, 8, 27.0), (2, 2, 7, 24.0), (8, 1, 7, 72.0), (8, 2, 6, 63.0)]
+
+
+def test_rounding_keeps_the_smallest_ids_of_equal_scores(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a row for every match")
+
+    monkeypatch.setattr(search, "relevance_scores", refuse)
+    # Larger ids score higher by less than the rounding shows, so the smallest ids win.
+    postings = spark.createDataFrame([("the", doc, 1.0 + (doc % 4) * 1e-12) for doc in range(40)], "term string, doc_id long, weight double")
+    queries = spark.createDataFrame([(1, "the", 3)], "query_id long, query_text string, k int")
+    ranked = search.rank_queries(queries, postings, postings.select("doc_id"), decimals=9)
+    assert sorted(map(tuple, ranked.collect())) == [(1, 1, 0, 1.0), (1, 2, 1, 1.0), (1, 3, 2, 1.0)]
