@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsmith.functions.scoring import ordered_sum
-from termsmith.operators import search
+from termsmith.operators.best_hits import best_scores
 from termsmith.session import checkpoint_root
 
 
 def expand_once(weights: DataFrame, postings: DataFrame, n_docs: int = 5, n_terms: int = 10,
                 alpha: float = 0.5) -> DataFrame:
     """One feedback round over (query_id, term, qw) weights."""
-    scores = search.relevance_scores(weights, postings, "qw").filter(F.col("score") > 0)
+    asked = weights.filter(F.col("query_id").isNotNull()).withColumn("k", F.lit(n_docs))
+    scores = best_scores(asked, postings, weights.count(), "qw").filter(F.col("score") > 0)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("doc_id"))
     top_docs = (scores.withColumn("r", F.row_number().over(best))
                 .filter(F.col("r") <= n_docs).select("query_id", "doc_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termsmith.operators import best_hits, search, similarity
+from termsmith.operators import best_hits, feedback, search, similarity
 
 
 def test_blocks_return_the_best_matches_and_few_others(spark, monkeypatch):
@@ -54,3 +54,18 @@ def test_rounding_keeps_the_smallest_ids_of_equal_scores(spark, monkeypatch):
     queries = spark.createDataFrame([(1, "the", 3)], "query_id long, query_text string, k int")
     ranked = search.rank_queries(queries, postings, postings.select("doc_id"), decimals=9)
     assert sorted(map(tuple, ranked.collect())) == [(1, 1, 0, 1.0), (1, 2, 1, 1.0), (1, 3, 2, 1.0)]
+
+
+def test_feedback_does_not_list_every_match(spark, monkeypatch):
+    held = spark.createDataFrame([("the", doc, 1.0 + doc) for doc in range(9)] + [("kettle", 8, 4.0)], "term string, doc_id long, weight double")
+    weights = spark.createDataFrame([(1, "the", 1.0), (2, "none", 1.0)], "query_id long, term string, qw double")
+    limits = spark.createDataFrame([(1, 2), (2, 1)], "query_id long, k int")
+
+    def refuse(*_, **__):
+        raise AssertionError("a row for every match")
+
+    monkeypatch.setattr(search, "relevance_scores", refuse)
+    expanded = feedback.expand(weights, held, rounds=1, n_docs=1)
+    assert sorted(map(tuple, expanded.collect())) == [(1, "kettle", 2.0), (1, "the", 5.5), (2, "none", 1.0)]
+    ranked = search.rank_weighted(expanded, limits, held, held.select("doc_id").distinct(), "qw")
+    assert sorted(map(tuple, ranked.collect())) == [(1, 1, 8, 57.5), (1, 2, 7, 44.0), (2, 1, 0, 0.0)]
