@@ -71,8 +71,8 @@ def build_versioned_index(spark: SparkSession, base: DataFrame, folder: str) ->
 def update_index(spark: SparkSession, folder: str, change_log: DataFrame) -> None:
     """Bring the index in ``folder`` up to date with a batch of changes.
 
-    Only changed documents are cleaned and counted again: term counts of
-    untouched documents are taken from the stored postings.  Document
+    Only changed documents are cleaned and counted again: texts and term counts
+    of untouched documents are taken from the stored index.  Document
     frequencies, ids and weights are then derived from the combined counts,
     so the result equals a rebuild from the updated collection.  The corpus
     and all index tables change together, at the end: a job that stops before
@@ -85,14 +85,15 @@ def update_index(spark: SparkSession, folder: str, change_log: DataFrame) -> Non
     touched = (after.join(old_version, "doc_id", "left")
                .filter(~(F.col("version_id").eqNullSafe(F.col("_old")))
                        | ~(F.col("deleted").eqNullSafe(F.col("_old_del"))))
-               .select("doc_id"))
+               .select("doc_id").checkpoint())
     kept = (index_store.read_index_table(spark, folder, "postings").select("doc_id", "term", "tf")
             .join(touched, "doc_id", "left_anti"))
     fresh_docs = changes.live(after).join(touched, "doc_id", "left_semi")
     fresh = terms.term_counts(documents.distinct_texts(fresh_docs.select("doc_id", "text")))
     counts = kept.unionByName(fresh).checkpoint()
     new.write("metadata", documents.document_metadata(changes.live(after).select("doc_id", "title", "url")))
-    new.write("texts", documents.merged_texts(changes.live(after).select("doc_id", "text")))
+    texts = index_store.read_index_table(spark, folder, "texts").join(touched, "doc_id", "left_anti")
+    new.write("texts", texts.unionByName(documents.merged_texts(fresh_docs).select("doc_id", "text")))
     vocab = new.write("vocabulary", terms.vocabulary(terms.document_frequency(counts)))
     new.write("doc_freq", vocab)
     postings = new.write_postings(terms.term_weights(counts, vocab))
