@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from termsmith.operators import search
+from termsmith.operators import search, terms
 
 
 def test_whole_rankings_are_not_padded_through_the_driver(spark, monkeypatch):
@@ -19,3 +19,13 @@ def test_whole_rankings_are_not_padded_through_the_driver(spark, monkeypatch):
     ]
     # One padding row for each query and document must never be sent whole to every task.
     assert "Generate explode" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_searches_for_a_few_results_are_not_gathered_in_the_driver(spark):
+    counts = terms.term_counts(spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "b")], "doc_id long, text string"))
+    postings = terms.term_weights(counts, terms.vocabulary(terms.document_frequency(counts)))
+    searches = spark.range(100).selectExpr("id AS query_id", "if(id % 2 = 0, 'a', 'b c') AS query_text", "2 AS k")
+    hits = search.rank_queries(searches, postings, terms.indexed_documents(counts))
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [key" not in plan and "BroadcastHashJoin [query_id" not in plan
+    assert sorted(map(tuple, hits.filter("query_id < 2").collect())) == [(0, 1, 1, 0.5), (0, 2, 2, 0.5), (1, 1, 2, 1.0), (1, 2, 1, 0.5)]
