@@ -3,13 +3,16 @@
 The documents are made up for the test.
 """
 
+import datetime as dt
 import random
 
 import pytest
 
-from termsmith.operators import search, terms
+from termsmith.operators import changes, search, terms
 from termsmith.operators.index import build_index
 from termsmith.sources import index_segments, index_store
+from termsmith.sources.tables import SCHEMAS
+from termsmith.streaming import changes_stream
 
 DOCS = "doc_id long, title string, url string, text string"
 
@@ -73,3 +76,24 @@ def test_a_broken_update_is_refused_and_can_run_again(spark, tmp_path, monkeypat
     assert_equals_rebuild(spark, folder, after)
     index_segments.update_segments(spark, folder, after.limit(0))
     assert_equals_rebuild(spark, folder, after.limit(0))
+
+
+def test_streamed_changes_equal_a_rebuild_whenever_they_come(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes_stream, "MOST_SEGMENTS", 2)
+    folder, landing, ckpt = (str(tmp_path / n) for n in ("index", "landing", "ckpt"))
+    rng, days = random.Random(5), [dt.datetime(2026, 3, 1) + dt.timedelta(days=n) for n in range(60)]
+    rows = [(n, f"t{n}", "u", " ".join(rng.choices("abcdefgh", k=5))) for n in range(20)]
+    log = [(n, rng.randrange(25), "delete", None, None, None, day) if n % 4 == 0 else
+           (n, rng.randrange(25), "upsert", "new", "u", rng.choice([None, "a b i", "i j j", "c"]), day) for n, day in enumerate(days)]
+    rng.shuffle(log)
+    index_segments.update_segments(spark, folder, spark.createDataFrame(rows, DOCS))
+    for batch in (log[:20], log[10:40], log[40:], log[:20]):
+        spark.createDataFrame(batch, SCHEMAS["article_changes"]).coalesce(1).write.mode("append").parquet(landing)
+        changes_stream.index_changes_stream(spark, landing, folder, ckpt)
+    after = changes.live(changes.apply_changes(changes.versioned(spark.createDataFrame(rows, DOCS)), spark.createDataFrame(log, SCHEMAS["article_changes"])))
+    assert_equals_rebuild(spark, folder, after)
+    history = index_segments.segment_history(spark, folder)
+    docs = terms.indexed_documents(build_index(after).postings).count()
+    assert (len(history), sum(r.in_force for r in history), history[-1].n_docs) == (4, 2, docs)
+    written = spark.read.parquet(index_store.table_path(folder, history[-1].version, "segment_documents"))
+    assert written.count() < 20
