@@ -29,3 +29,13 @@ def test_searches_for_a_few_results_are_not_gathered_in_the_driver(spark):
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [key" not in plan and "BroadcastHashJoin [query_id" not in plan
     assert sorted(map(tuple, hits.filter("query_id < 2").collect())) == [(0, 1, 1, 0.5), (0, 2, 2, 0.5), (1, 1, 2, 1.0), (1, 2, 1, 0.5)]
+
+
+def test_more_matches_are_scored_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "TASK_MATCHES", 50)
+    postings = spark.range(100).selectExpr("explode(array('a', 'b')) AS term", "id AS doc_id", "1D AS weight")
+    asked = spark.range(10).selectExpr("id AS query_id", "'a' AS term", "2 AS qtf")
+    dealt = search.dealt_by_matches(asked, postings)
+    assert dealt.rdd.getNumPartitions() == 21
+    scores = search.relevance_scores(asked, dealt, n_terms=10)
+    assert {tuple(r) for r in scores.collect()} == {(query, doc, 2.0) for query in range(10) for doc in range(100)}
